@@ -69,6 +69,7 @@ def estimator(c: Candidate, features: str = "features", label: str = "label") ->
             featuresCol=features, labelCol=label, numTrees=int(p.get("n_estimators", 100)),
             maxDepth=int(p.get("max_depth", 5)), seed=int(p.get("random_state", 0)),
             featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
+            maxMemoryInMB=1024, cacheNodeIds=True,
         )
     if c.family == "boosting":
         return GBTRegressor(

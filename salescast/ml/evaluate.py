@@ -14,6 +14,7 @@ over series.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -81,7 +82,11 @@ def evaluate(features: DataFrame, registry: Sequence[Candidate], preset: Preset,
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
     digest_cols = [*keys, "date", "label"]
-    fitted = [fit_cached(c, train.select(*digest_cols, "features"), digest_cols) for c in registry]
+    rows = train.select(*digest_cols, "features")
+    # Fits are independent Spark jobs; running them from separate driver
+    # threads lets the single-partition boosting fit overlap the others.
+    with ThreadPoolExecutor(max_workers=max(1, len(registry))) as pool:
+        fitted = list(pool.map(lambda c: fit_cached(c, rows, digest_cols), registry))
     preds = holdout_predictions(fitted, test, keys)
     scored = "clipped" if preset.clip_scores else "prediction"
     m = metric_columns("actual", scored)
