@@ -132,7 +132,9 @@ def linear_rollout(state: DataFrame, params: dict, keys: Sequence[str] = (), hor
         *keys, "last_date",
         F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)["out"].alias("_out"),
     )
-    return folded.select(*keys, "last_date", F.posexplode("_out").alias("_pos", "forecasted_sales")).select(
+    # The outer form keeps the optimizer from inferring a non-empty filter on
+    # the fold, which would evaluate it twice and ahead of other filters.
+    return folded.select(*keys, "last_date", F.posexplode_outer("_out").alias("_pos", "forecasted_sales")).select(
         *keys, (F.col("_pos") + 1).cast("int").alias("step"),
         F.date_add("last_date", F.col("_pos") + 1).alias("date"), "forecasted_sales",
     )
