@@ -5,6 +5,8 @@ import pytest
 
 from salescast.plans import evaluation as ev
 from salescast.plans import evaluation_sql as evq
+from salescast.plans import forecasting as fj
+from salescast.plans import publish as pb
 from salescast.plans import sales as sa
 from salescast.plans import sales_sql as q
 
@@ -67,6 +69,11 @@ PAIRS = [
     (ev.clip_non_negative, evq.CLIPPED_PREDICTIONS),
     (ev.forecast_summary, evq.FORECAST_SUMMARY),
     (ev.forecast_band, evq.FORECAST_BAND),
+    (fj.design_matrix, q.DESIGN_ROWS),
+    (fj.future_dates, q.HORIZON_DATES),
+    (pb.clean_lines_job, q.CLEAN_LINES),
+    (pb.forecast_csv_sink, evq.FORECAST_POINTS),
+    (pb.run_evaluation_job, evq.WINNERS),
 ]
 
 
