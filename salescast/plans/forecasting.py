@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.config import BAND_WIDTH, HORIZON
+from salescast.config import BAND_WIDTH, HORIZON, MIN_FORECAST_DAYS
 from salescast.ml import fit as ft
 from salescast.ml import recursive as rc
 from salescast.ml.candidates import Candidate, load_registry
@@ -35,12 +35,17 @@ def _family(reg: Sequence[Candidate], family: str) -> list[Candidate]:
     return [c for c in reg if c.family == family]
 
 
-def evaluation(spark: SparkSession, folder: str, preset: Preset = REPORT,
-               families: Sequence[str] | None = None) -> Evaluation:
-    reg = registry(spark, folder)
+def evaluation_of(st: sales.Stages, preset: Preset = REPORT,
+                  families: Sequence[str] | None = None) -> Evaluation:
+    reg = registry(st.spark, st.folder)
     if families is not None:
         reg = [c for c in reg if c.family in families]
-    return evaluate(sales.features(spark, folder, mode=preset.mode), reg, preset)
+    return evaluate(st.features(preset.mode), reg, preset)
+
+
+def evaluation(spark: SparkSession, folder: str, preset: Preset = REPORT,
+               families: Sequence[str] | None = None) -> Evaluation:
+    return evaluation_of(sales.Stages(spark, folder), preset, families)
 
 
 def forecast_with(f: ft.Fitted, features: DataFrame, keys: Sequence[str] = (), mode: str = "reference",
@@ -97,20 +102,21 @@ def next_step_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    ev = evaluation(spark, folder, REPORT, families=("linear",))
-    return forecast_with(ev.fitted[0], sales.features(spark, folder)).select("date", "forecasted_sales")
+    st = sales.Stages(spark, folder)
+    ev = evaluation_of(st, REPORT, families=("linear",))
+    return forecast_with(ev.fitted[0], st.features()).select("date", "forecasted_sales")
 
 
 def causal_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    ev = evaluation(spark, folder, CAUSAL, families=("linear",))
-    feats = sales.features(spark, folder, mode="causal")
-    return forecast_with(ev.fitted[0], feats, mode="causal").select("date", "forecasted_sales")
+    st = sales.Stages(spark, folder)
+    ev = evaluation_of(st, CAUSAL, families=("linear",))
+    return forecast_with(ev.fitted[0], st.features("causal"), mode="causal").select("date", "forecasted_sales")
 
 
 def tree_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    ev = evaluation(spark, folder, REPORT, families=("forest", "boosting"))
-    feats = sales.features(spark, folder)
-    state = rc.history_state(feats)
+    st = sales.Stages(spark, folder)
+    ev = evaluation_of(st, REPORT, families=("forest", "boosting"))
+    state = rc.history_state(st.features())
     exported = {f.name: ft.export_model(f, spark) for f in ev.fitted}
     models = spark.createDataFrame([(n,) for n in exported], "model string")
     out = rc.model_rollout(state.crossJoin(models), exported)
@@ -127,9 +133,8 @@ class ReportRun:
     folder: str
 
 
-def business_summary_of(spark: SparkSession, folder: str, best: str) -> DataFrame:
-    clean = sales.clean_lines(spark, folder)
-    daily = bd.daily_sales(clean)
+def business_summary_of(st: sales.Stages, best: str) -> DataFrame:
+    spark, clean, daily = st.spark, st.clean, st.daily
     revenue = clean.agg(F.sum("sales").cast("decimal(28,4)").alias("total_revenue"))
     mean = bd.avg_daily_sales(daily, sr.feature_days(daily)).select("avg_daily_sales")
     top = bd.top_category(bd.category_sales(clean)).select(F.col("category").alias("top_category"))
@@ -142,13 +147,14 @@ def report_run(spark: SparkSession, folder: str, out: str | None = None) -> Repo
     days with the winner (not refitted), and publish the metrics table, the
     forecast CSV and the summary row under ``out``."""
     out = out or run_folder(spark, "report")
-    ev = evaluation(spark, folder, REPORT)
+    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
+    ev = evaluation_of(st, REPORT)
     best = single_winner(ev)
-    forecast = forecast_with(best, sales.features(spark, folder)).select("date", "forecasted_sales")
+    forecast = forecast_with(best, st.features()).select("date", "forecasted_sales")
     metrics = ev.leaderboard.select("model", "model_order", "mae", "rmse", "mape", "r2")
     metrics.coalesce(1).write.mode("overwrite").parquet(out + "/metrics")
     write_csv(forecast.orderBy("date"), out + "/forecast", single_file=True)
-    summary = business_summary_of(spark, folder, best.name)
+    summary = business_summary_of(st, best.name)
     summary.write.mode("overwrite").parquet(out + "/summary")
     return ReportRun(
         forecast=spark.read.schema("date DATE, forecasted_sales DOUBLE").option("header", True)
@@ -164,8 +170,8 @@ def report_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_summary(spark: SparkSession, folder: str) -> DataFrame:
-    ev = evaluation(spark, folder, REPORT)
-    return business_summary_of(spark, folder, single_winner(ev).name)
+    st = sales.Stages(spark, folder)
+    return business_summary_of(st, single_winner(evaluation_of(st, REPORT)).name)
 
 
 # The dashboard run ---------------------------------------------------------------
@@ -179,10 +185,10 @@ class DashboardRun:
     folder: str
 
 
-def _dashboard_parts(spark: SparkSession, folder: str):
-    ev = evaluation(spark, folder, DASHBOARD)
+def _dashboard_parts(st: sales.Stages):
+    ev = evaluation_of(st, DASHBOARD)
     best = single_winner(ev)
-    feats = sales.features(spark, folder)
+    feats = st.features()
     days = feats.select("date", "total_sales")
     recent = sr.recent_history(days)
     vol = sr.recent_volatility(recent).select(F.col("recent_std").alias("sd"))
@@ -193,9 +199,9 @@ def _dashboard_parts(spark: SparkSession, folder: str):
     return ev, best, feats, days, recent, banded
 
 
-def kpis_of(spark: SparkSession, folder: str, ev: Evaluation, best: ft.Fitted, days: DataFrame,
+def kpis_of(st: sales.Stages, ev: Evaluation, best: ft.Fitted, days: DataFrame,
             forecast: DataFrame) -> DataFrame:
-    clean = sales.clean_lines(spark, folder)
+    clean = st.clean
     rev = days.agg(
         F.sum("total_sales").cast("decimal(28,4)").alias("total_revenue"),
         (F.sum("total_sales").cast("double") / F.count(F.lit(1)).cast("double")).alias("avg_daily_sales"),
@@ -244,14 +250,15 @@ def dashboard_run(spark: SparkSession, folder: str, out: str | None = None) -> D
     with a band, and the KPI, timeline and breakdown tables, published under
     ``out``."""
     out = out or run_folder(spark, "dashboard")
-    ev, best, feats, days, recent, banded = _dashboard_parts(spark, folder)
+    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
+    ev, best, feats, days, recent, banded = _dashboard_parts(st)
     banded.coalesce(1).write.mode("overwrite").parquet(out + "/forecast")
     forecast = spark.read.parquet(out + "/forecast")
-    kpis = kpis_of(spark, folder, ev, best, days, forecast)
+    kpis = kpis_of(st, ev, best, days, forecast)
     kpis.write.mode("overwrite").parquet(out + "/kpis")
     timeline = timeline_of(ev, best, days, recent, forecast)
     timeline.write.mode("overwrite").parquet(out + "/timeline")
-    clean = sales.clean_lines(spark, folder)
+    clean = st.clean
     breakdowns = {
         "monthly": bd.monthly_sales(days),
         "weekday": bd.weekday_spine(days),
@@ -274,24 +281,24 @@ def dashboard_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    ev, best, feats, days, recent, banded = _dashboard_parts(spark, folder)
-    return kpis_of(spark, folder, ev, best, days, banded)
+    st = sales.Stages(spark, folder)
+    ev, best, feats, days, recent, banded = _dashboard_parts(st)
+    return kpis_of(st, ev, best, days, banded)
 
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    ev, best, feats, days, recent, banded = _dashboard_parts(spark, folder)
+    ev, best, feats, days, recent, banded = _dashboard_parts(sales.Stages(spark, folder))
     return timeline_of(ev, best, days, recent, banded)
 
 
 # Many series ------------------------------------------------------------------------
 
-def series_evaluation(spark: SparkSession, folder: str) -> Evaluation:
-    feats = sr.feature_matrix(sales.series_daily(spark, folder), keys=SERIES_KEYS)
-    return evaluate(feats, registry(spark, folder), REPORT, keys=SERIES_KEYS)
+def series_evaluation(st: sales.Stages) -> Evaluation:
+    return evaluate(st.series_features(), registry(st.spark, st.folder), REPORT, keys=SERIES_KEYS)
 
 
 def series_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    ev = series_evaluation(spark, folder)
+    ev = series_evaluation(sales.Stages(spark, folder))
     board = ev.leaderboard.join(ev.winners.select(*SERIES_KEYS, F.col("model").alias("_best")),
                                 list(SERIES_KEYS), "left")
     return board.select(
@@ -316,7 +323,8 @@ def series_run(spark: SparkSession, folder: str, out: str | None = None) -> Seri
     Series with fewer than 60 observed days are skipped and listed.
     """
     out = out or run_folder(spark, "series")
-    ev = series_evaluation(spark, folder)
+    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
+    ev = series_evaluation(st)
     feats = ev.labelled.select(*SERIES_KEYS, "date", "total_sales", "trend")
     state = rc.history_state(feats, SERIES_KEYS, on_short="drop").join(
         ev.winners.select(*SERIES_KEYS, "model"), list(SERIES_KEYS)
@@ -336,9 +344,7 @@ def series_run(spark: SparkSession, folder: str, out: str | None = None) -> Seri
         forecast = forecast.unionByName(p)
     forecast.write.mode("overwrite").parquet(out + "/forecast")
     ev.leaderboard.write.mode("overwrite").parquet(out + "/metrics")
-    bounds = sr.last_observed_date(sales.series_daily(spark, folder), keys=SERIES_KEYS)
-    from salescast.config import MIN_FORECAST_DAYS
-
+    bounds = sr.last_observed_date(st.series_daily, keys=SERIES_KEYS)
     bounds.where(F.col("observed_days") < MIN_FORECAST_DAYS).write.mode("overwrite").parquet(out + "/skipped")
     return SeriesRun(
         forecast=spark.read.parquet(out + "/forecast"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.config import MIN_FORECAST_DAYS
 from salescast.functions import calendar as cal
 from salescast.operators import breakdowns as bd
 from salescast.operators import cleaning as cl
@@ -21,6 +22,45 @@ SERIES_KEYS = ("category", "region")
 
 # Shared stages -------------------------------------------------------------
 
+class Stages:
+    """The clean lines and daily series of one data folder, computed once.
+
+    With ``persist_to`` the clean lines are written there and read back, so
+    a run that publishes several tables shuffles the raw lines only once.
+    The daily series (one row per day, or per series and day) is small and
+    is checkpointed, so models and forecasts read a short lineage.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, persist_to: str | None = None):
+        self.spark = spark
+        self.folder = folder
+        lines = cl.clean_sales(order_lines(spark, folder))
+        if persist_to:
+            lines.write.mode("overwrite").parquet(persist_to)
+            lines = spark.read.parquet(persist_to)
+        self.clean = lines
+        self._daily = None
+        self._series = None
+
+    @property
+    def daily(self) -> DataFrame:
+        if self._daily is None:
+            self._daily = bd.daily_sales(self.clean).checkpoint(eager=True)
+        return self._daily
+
+    @property
+    def series_daily(self) -> DataFrame:
+        if self._series is None:
+            self._series = bd.daily_sales(self.clean, keys=SERIES_KEYS).checkpoint(eager=True)
+        return self._series
+
+    def features(self, mode: str = "reference") -> DataFrame:
+        return sr.feature_matrix(self.daily, mode=mode)
+
+    def series_features(self) -> DataFrame:
+        return sr.feature_matrix(self.series_daily, keys=SERIES_KEYS)
+
+
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cl.clean_sales(order_lines(spark, folder))
 
@@ -237,8 +277,6 @@ def series_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_last_observed_date(spark: SparkSession, folder: str) -> DataFrame:
-    from salescast.config import MIN_FORECAST_DAYS
-
     return sr.last_observed_date(series_daily(spark, folder), keys=SERIES_KEYS).withColumn(
         "forecastable", F.col("observed_days") >= MIN_FORECAST_DAYS
     )
