@@ -1,6 +1,6 @@
 """Names and default settings shared by the operators.
 
-Defaults reproduce the original single-machine sales forecasting tool:
+Defaults of the report and dashboard runs:
 lags of 1, 7 and 30 observations, rolling windows of 7 and 30 rows, an
 80/20 chronological holdout (report) or a 90-day date holdout (dashboard),
 and a 90-day forecast horizon.

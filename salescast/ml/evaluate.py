@@ -31,7 +31,7 @@ class Preset:
     holdout: str          # "fraction" or "days"
     clip_scores: bool     # floor predictions at zero before scoring
     select_by: str        # "rmse" or "mape"
-    mode: str = "reference"
+    mode: str = "inclusive"
 
 
 REPORT = Preset("fraction", False, "rmse")

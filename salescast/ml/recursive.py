@@ -15,7 +15,7 @@ values (a bounded array, whatever the length of the series). Then:
 Each step builds the 17 features of the next calendar day from the history,
 predicts, floors the prediction at zero and appends the floored value.
 
-``mode="reference"`` reproduces the original forecaster: the history is
+``mode="inclusive"`` (the default) matches those features: the history is
 the trimmed feature-day series, the trend restarts at its length, and the
 7-day deviation is the population one. ``mode="causal"`` continues the
 trend at the full series length and uses the sample deviation, matching
@@ -39,7 +39,7 @@ from salescast.session import ship_package
 TAIL = WARMUP
 
 
-def history_state(features: DataFrame, keys: Sequence[str] = (), mode: str = "reference",
+def history_state(features: DataFrame, keys: Sequence[str] = (), mode: str = "inclusive",
                   on_short: str = "raise") -> DataFrame:
     """One row per series: ``*keys, last_date, n, tail`` from feature rows.
 
@@ -81,7 +81,7 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda a, v: a + v)
 
 
-def step_features(hist: Column, n: Column, day: Column, mode: str = "reference") -> dict[str, Column]:
+def step_features(hist: Column, n: Column, day: Column, mode: str = "inclusive") -> dict[str, Column]:
     """The 17 features of ``day`` from the history array and its length."""
     cols = dict(calendar_features(day))
     for k in LAGS:
@@ -97,7 +97,7 @@ def step_features(hist: Column, n: Column, day: Column, mode: str = "reference")
     return cols
 
 
-def next_step_features(state: DataFrame, keys: Sequence[str] = (), mode: str = "reference") -> DataFrame:
+def next_step_features(state: DataFrame, keys: Sequence[str] = (), mode: str = "inclusive") -> DataFrame:
     """The features of the first day after each series' history."""
     day = F.date_add("last_date", 1)
     cols = step_features(F.col("tail"), F.col("n"), day, mode)
@@ -105,7 +105,7 @@ def next_step_features(state: DataFrame, keys: Sequence[str] = (), mode: str = "
 
 
 def linear_rollout(state: DataFrame, params: dict, keys: Sequence[str] = (), horizon: int = HORIZON,
-                   mode: str = "reference", cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+                   mode: str = "inclusive", cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Recursive forecast of a linear model as one JVM-side fold per series."""
     if horizon < 1:
         raise ValueError("the horizon must be at least one day")
@@ -191,7 +191,7 @@ def rollout_batch(last_dates: np.ndarray, n: np.ndarray, tails: np.ndarray, mode
 
 
 def model_rollout(state: DataFrame, exported: dict[str, dict], keys: Sequence[str] = (),
-                  horizon: int = HORIZON, mode: str = "reference", model_col: str = "model",
+                  horizon: int = HORIZON, mode: str = "inclusive", model_col: str = "model",
                   cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Recursive forecast for state rows whose ``model_col`` names an
     exported model; batches of series step together in ``mapInPandas``."""

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.operators.scalars import with_row
+
 from salescast.config import TOTAL_TYPE
 from salescast.functions.calendar import day_name_of_weekday, weekday, year_month
 
@@ -92,7 +94,7 @@ def total_revenue(clean: DataFrame, feature_days: DataFrame) -> DataFrame:
     """One row: the total over all clean lines and over feature days."""
     all_days = clean.agg(F.sum("sales").cast(TOTAL_TYPE).alias("total_revenue"))
     feat = feature_days.agg(F.sum("total_sales").cast(TOTAL_TYPE).alias("feature_days_revenue"))
-    return all_days.crossJoin(feat)
+    return with_row(all_days, feat)
 
 
 def avg_daily_sales(daily: DataFrame, feature_days: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def avg_daily_sales(daily: DataFrame, feature_days: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observed_days"),
     )
     feat = feature_days.agg(_mean_of_days().alias("feature_days_avg"))
-    return all_days.crossJoin(feat).select("avg_daily_sales", "feature_days_avg", "observed_days")
+    return with_row(all_days, feat).select("avg_daily_sales", "feature_days_avg", "observed_days")
 
 
 def category_count(clean: DataFrame, dim: str = "category") -> DataFrame:
@@ -143,10 +145,10 @@ def value_labels(totals: DataFrame, dim: str = "category") -> DataFrame:
 
     ``format_number`` rounds the exact decimal half to even.
     """
-    grand = totals.agg(F.sum("total_sales").alias("_grand"))
+    grand = totals.agg(F.sum("total_sales")).scalar()
     v = F.col("total_sales")
-    share = (v * F.lit(100)).cast("decimal(38,10)") / F.col("_grand")
-    return totals.crossJoin(grand).select(
+    share = (v * F.lit(100)).cast("decimal(38,10)") / grand
+    return totals.select(
         dim,
         F.concat(F.lit("$"), F.format_number(v, 2)).alias("dollars"),
         F.concat(F.lit("$"), F.format_number(v, 0)).alias("whole"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salescast.config import BAND_WIDTH, HORIZON
 from salescast.operators.metrics import _present
+from salescast.operators.scalars import with_row
 
 
 def future_dates(origins: DataFrame, n_days: int = HORIZON, keys: Sequence[str] = (),
@@ -56,7 +57,7 @@ def with_band(points: DataFrame, sd: DataFrame, keys: Sequence[str] = (), sd_col
     The band has constant width and its lower edge is not clipped; it uses
     the spread of sales, not of errors, and claims no coverage.
     """
-    joined = points.join(sd, list(keys), "left") if keys else points.crossJoin(F.broadcast(sd))
+    joined = points.join(sd, list(keys), "left") if keys else with_row(points, sd)
     v, s = F.col(value), F.col(sd_col)
     return joined.withColumn("band_lower", v - F.lit(width) * s).withColumn(
         "band_upper", v + F.lit(width) * s

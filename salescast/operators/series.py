@@ -9,7 +9,7 @@ Window operator after one exchange on the keys. A series holds at most one
 row per calendar day, so even an unkeyed series is small however many order
 lines were summed into it.
 
-``mode="reference"`` reproduces the original features, whose rolling frames
+``mode="inclusive"`` (the default) builds the standard features, whose rolling frames
 include the row's own sales (target leakage). ``mode="causal"`` ends every
 rolling frame the day before.
 """
@@ -27,7 +27,7 @@ from salescast.config import (
 from salescast.functions.calendar import calendar_features
 from salescast.functions.stats import exact_mean, exact_std
 
-MODES = ("reference", "causal")
+MODES = ("inclusive", "causal")
 
 
 def ordered(keys: Sequence[str] = ()):
@@ -57,13 +57,13 @@ def _frame(n: int, keys: Sequence[str], mode: str):
     return w.rowsBetween(-n, -1) if mode == "causal" else w.rowsBetween(1 - n, 0)
 
 
-def rolling_mean_column(n: int, keys: Sequence[str] = (), mode: str = "reference",
+def rolling_mean_column(n: int, keys: Sequence[str] = (), mode: str = "inclusive",
                         y: str = "total_sales") -> Column:
     """Mean of n rows, NULL until the frame is full."""
     return exact_mean(y, _frame(n, keys, mode), size=n)
 
 
-def rolling_std_column(n: int, keys: Sequence[str] = (), mode: str = "reference",
+def rolling_std_column(n: int, keys: Sequence[str] = (), mode: str = "inclusive",
                        y: str = "total_sales") -> Column:
     """Sample deviation (divisor n-1) of n rows, NULL until the frame is full."""
     return exact_std(y, _frame(n, keys, mode), sample=True, size=n)
@@ -79,7 +79,7 @@ def lag_features(daily: DataFrame, keys: Sequence[str] = (), lags: Sequence[int]
 
 
 def rolling_means(daily: DataFrame, keys: Sequence[str] = (), windows: Sequence[int] = MEAN_WINDOWS,
-                  mode: str = "reference") -> DataFrame:
+                  mode: str = "inclusive") -> DataFrame:
     _check_mode(mode)
     return daily.select(*keys, "date", *[
         rolling_mean_column(n, keys, mode).alias(f"rolling_mean_{n}") for n in windows
@@ -87,7 +87,7 @@ def rolling_means(daily: DataFrame, keys: Sequence[str] = (), windows: Sequence[
 
 
 def rolling_std(daily: DataFrame, keys: Sequence[str] = (), n: int = STD_WINDOW,
-                mode: str = "reference") -> DataFrame:
+                mode: str = "inclusive") -> DataFrame:
     _check_mode(mode)
     return daily.select(*keys, "date", rolling_std_column(n, keys, mode).alias(f"rolling_std_{n}"))
 
@@ -97,7 +97,7 @@ def trend_index(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return daily.select(*keys, "date", (position(keys) - 1).alias("trend"))
 
 
-def feature_columns(keys: Sequence[str] = (), mode: str = "reference") -> dict[str, Column]:
+def feature_columns(keys: Sequence[str] = (), mode: str = "inclusive") -> dict[str, Column]:
     """The 17 feature expressions, in model order."""
     _check_mode(mode)
     cols = dict(calendar_features("date"))
@@ -110,13 +110,13 @@ def feature_columns(keys: Sequence[str] = (), mode: str = "reference") -> dict[s
     return {name: cols[name] for name in FEATURE_COLUMNS}
 
 
-def all_feature_rows(daily: DataFrame, keys: Sequence[str] = (), mode: str = "reference") -> DataFrame:
+def all_feature_rows(daily: DataFrame, keys: Sequence[str] = (), mode: str = "inclusive") -> DataFrame:
     """Every observed day with its features, warm-up rows included."""
     cols = feature_columns(keys, mode)
     return daily.select(*keys, "date", "total_sales", *[c.alias(n) for n, c in cols.items()])
 
 
-def feature_matrix(daily: DataFrame, keys: Sequence[str] = (), mode: str = "reference") -> DataFrame:
+def feature_matrix(daily: DataFrame, keys: Sequence[str] = (), mode: str = "inclusive") -> DataFrame:
     """The 17 features per observed day after the warm-up.
 
     A day keeps its row only when all lag and rolling features exist, i.e.

@@ -19,6 +19,7 @@ from salescast.ml.evaluate import CAUSAL, DASHBOARD, REPORT, Evaluation, Preset,
 from salescast.operators import breakdowns as bd
 from salescast.operators import forecasts as fc
 from salescast.operators import series as sr
+from salescast.operators.scalars import one_row
 from salescast.plans import sales
 from salescast.session import run_folder
 from salescast.sources.csv_files import write_csv
@@ -48,7 +49,7 @@ def evaluation(spark: SparkSession, folder: str, preset: Preset = REPORT,
     return evaluation_of(sales.Stages(spark, folder), preset, families)
 
 
-def forecast_with(f: ft.Fitted, features: DataFrame, keys: Sequence[str] = (), mode: str = "reference",
+def forecast_with(f: ft.Fitted, features: DataFrame, keys: Sequence[str] = (), mode: str = "inclusive",
                   horizon: int = HORIZON, on_short: str = "raise") -> DataFrame:
     """Recursive forecast of every series with one fitted model:
     ``(*keys, model, step, date, forecasted_sales)``."""
@@ -118,8 +119,9 @@ def tree_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     ev = evaluation_of(st, REPORT, families=("forest", "boosting"))
     state = rc.history_state(st.features())
     exported = {f.name: ft.export_model(f, spark) for f in ev.fitted}
-    models = spark.createDataFrame([(n,) for n in exported], "model string")
-    out = rc.model_rollout(state.crossJoin(models), exported)
+    # One state row per fitted tree model: the registry is fixed and small.
+    per_model = state.withColumn("model", F.explode(F.array(*[F.lit(n) for n in exported])))
+    out = rc.model_rollout(per_model, exported)
     return out.select("model", "date", "forecasted_sales")
 
 
@@ -138,8 +140,9 @@ def business_summary_of(st: sales.Stages, best: str) -> DataFrame:
     revenue = clean.agg(F.sum("sales").cast("decimal(28,4)").alias("total_revenue"))
     mean = bd.avg_daily_sales(daily, sr.feature_days(daily)).select("avg_daily_sales")
     top = bd.top_category(bd.category_sales(clean)).select(F.col("category").alias("top_category"))
-    one = spark.range(1).select(F.lit(best).alias("best_model"))
-    return one.crossJoin(revenue).crossJoin(mean).crossJoin(F.broadcast(top).limit(1))
+    return one_row(spark, revenue, mean, top).select(
+        F.lit(best).alias("best_model"), "total_revenue", "avg_daily_sales", "top_category"
+    )
 
 
 def report_run(spark: SparkSession, folder: str, out: str | None = None) -> ReportRun:
@@ -215,7 +218,7 @@ def kpis_of(st: sales.Stages, ev: Evaluation, best: ft.Fitted, days: DataFrame,
         F.sum("forecasted_sales").alias("forecast_total"),
         F.min("date").alias("forecast_start"), F.max("date").alias("forecast_end"),
     ).withColumn("forecast_mean", F.col("forecast_total") / F.lit(float(HORIZON)))
-    return rev.crossJoin(cats).crossJoin(score).crossJoin(fsum).select(
+    return one_row(st.spark, rev, cats, score, fsum).select(
         "total_revenue", "avg_daily_sales", "categories", "best_model", "best_mape", "best_r2",
         "accuracy", "forecast_total", "forecast_mean", "forecast_start", "forecast_end",
     )

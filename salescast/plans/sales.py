@@ -54,7 +54,7 @@ class Stages:
             self._series = bd.daily_sales(self.clean, keys=SERIES_KEYS).checkpoint(eager=True)
         return self._series
 
-    def features(self, mode: str = "reference") -> DataFrame:
+    def features(self, mode: str = "inclusive") -> DataFrame:
         return sr.feature_matrix(self.daily, mode=mode)
 
     def series_features(self) -> DataFrame:
@@ -69,7 +69,7 @@ def daily(spark: SparkSession, folder: str) -> DataFrame:
     return bd.daily_sales(clean_lines(spark, folder))
 
 
-def features(spark: SparkSession, folder: str, mode: str = "reference") -> DataFrame:
+def features(spark: SparkSession, folder: str, mode: str = "inclusive") -> DataFrame:
     return sr.feature_matrix(daily(spark, folder), mode=mode)
 
 

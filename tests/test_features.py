@@ -1,4 +1,4 @@
-"""Features of a 70-day ramp series, keyed and unkeyed, reference and causal."""
+"""Features of a 70-day ramp series, keyed and unkeyed, inclusive and causal."""
 
 import datetime as dt
 

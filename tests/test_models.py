@@ -58,7 +58,7 @@ def test_exported_trees_match_transform(spark, labelled, family, params):
         assert got.min() >= y.min() and got.max() <= y.max()
 
 
-def _state(spark, mode="reference", days=70):
+def _state(spark, mode="inclusive", days=70):
     feats = sr.feature_matrix(ramp(spark, days=days), mode=mode)
     return rc.history_state(feats, mode=mode)
 
@@ -72,9 +72,9 @@ def _stub(**weights):
 
 
 @pytest.mark.parametrize("weights,mode,expected", [
-    ({"lag_1": 1.0, "intercept": 1.0}, "reference", [71, 72, 73]),
-    ({"lag_1": -1.0, "intercept": 50.0}, "reference", [0, 50, 0]),
-    ({"trend": 1.0}, "reference", [40, 41, 42]),
+    ({"lag_1": 1.0, "intercept": 1.0}, "inclusive", [71, 72, 73]),
+    ({"lag_1": -1.0, "intercept": 50.0}, "inclusive", [0, 50, 0]),
+    ({"trend": 1.0}, "inclusive", [40, 41, 42]),
     ({"trend": 1.0}, "causal", [70, 71, 72]),
 ])
 def test_stub_rollouts(spark, weights, mode, expected):
