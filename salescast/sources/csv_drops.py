@@ -28,32 +28,41 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def parse_file(content: bytes, encoding: str = "latin-1") -> list[dict]:
-    """Records of one CSV file as dicts keyed by snake-case column name."""
+def iter_records(content: bytes, encoding: str = "latin-1"):
+    """Records of one CSV file, one dict keyed by snake-case column name at a time."""
     text = content.decode(encoding or "latin-1")
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:
-        return []
+        return
     names = [snake_case(h) for h in header]
-    out = []
     for rec in reader:
-        if not rec:
-            continue
-        out.append({n: (rec[i] if i < len(rec) else None) for i, n in enumerate(names)})
-    return out
+        if rec:
+            yield {n: (rec[i] if i < len(rec) else None) for i, n in enumerate(names)}
+
+
+def parse_file(content: bytes, encoding: str = "latin-1") -> list[dict]:
+    """All records of one CSV file."""
+    return list(iter_records(content, encoding))
+
+
+# Records per output batch: a task holds at most this many parsed records,
+# however large the files of its input batch are.
+CHUNK_ROWS = 10000
 
 
 def _parse_batches(batches):
+    names = RECORD_SCHEMA.fieldNames()
+    rows = []
     for pdf in batches:
-        rows = []
         for drop_id, enc, content in zip(pdf["drop_id"], pdf["encoding"], pdf["content"]):
-            for i, rec in enumerate(parse_file(bytes(content), enc), start=1):
-                row = {"drop_id": int(drop_id), "line_no": i}
-                for c in RECORD_COLUMNS:
-                    row[c] = rec.get(c)
-                rows.append(row)
-        yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
+            for i, rec in enumerate(iter_records(bytes(content), enc), start=1):
+                rows.append([int(drop_id), i, *[rec.get(c) for c in RECORD_COLUMNS]])
+                if len(rows) >= CHUNK_ROWS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=names)
 
 
 def drop_records(drops: DataFrame) -> DataFrame:
