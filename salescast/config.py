@@ -56,3 +56,8 @@ CANDIDATES = (
     ("Gradient Boosting", 3, "boosting",
      {"learning_rate": 0.05, "max_depth": 4, "n_estimators": 200, "random_state": 42}),
 )
+
+# Largest exported model (node arrays, in bytes) shipped to the forecasting
+# tasks. A tree ensemble has at most trees * (2^(depth+1) - 1) nodes of
+# 40 bytes, so 200 trees of depth 12 stay under 66 MB.
+MAX_MODEL_BYTES = 512 * 1024 * 1024

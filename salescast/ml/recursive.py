@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescast.config import FEATURE_COLUMNS, HORIZON, LAGS, MEAN_WINDOWS, STD_WINDOW, WARMUP
+from salescast.config import FEATURE_COLUMNS, HORIZON, LAGS, MAX_MODEL_BYTES, MEAN_WINDOWS, STD_WINDOW, WARMUP
 from salescast.functions.calendar import calendar_features
 from salescast.session import ship_package
 
@@ -190,6 +190,12 @@ def rollout_batch(last_dates: np.ndarray, n: np.ndarray, tails: np.ndarray, mode
     return out
 
 
+def exported_bytes(exported: dict[str, dict]) -> int:
+    """Bytes of the arrays of exported models."""
+    return sum(int(v.nbytes) for params in exported.values() for v in params.values()
+               if isinstance(v, np.ndarray))
+
+
 def model_rollout(state: DataFrame, exported: dict[str, dict], keys: Sequence[str] = (),
                   horizon: int = HORIZON, mode: str = "inclusive", model_col: str = "model",
                   cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -198,6 +204,10 @@ def model_rollout(state: DataFrame, exported: dict[str, dict], keys: Sequence[st
     if horizon < 1:
         raise ValueError("the horizon must be at least one day")
     spark = state.sparkSession
+    size = exported_bytes(exported)
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"exported models take {size} bytes, more than the {MAX_MODEL_BYTES} "
+                         "that are shipped to every task; lower the number or depth of trees")
     ship_package(spark)
     shipped = spark.sparkContext.broadcast(exported)
     key_fields = [state.schema[k] for k in keys]

@@ -76,10 +76,11 @@ def metric_r2(predictions: DataFrame, group: Sequence[str] = GROUP) -> DataFrame
 def with_model_order(scores: DataFrame, candidates: DataFrame) -> DataFrame:
     """Attach ``model_order`` from the candidate registry (NULL if unlisted).
 
-    The registry holds one row per model family, so it is broadcast.
+    An ordinary join: adaptive execution broadcasts the registry when its
+    measured size is small and shuffles both sides otherwise.
     """
     reg = candidates.select("model", F.col("model_order").cast("int"))
-    return scores.join(F.broadcast(reg), "model", "left")
+    return scores.join(reg, "model", "left")
 
 
 def model_leaderboard(predictions: DataFrame, candidates: DataFrame,

@@ -19,7 +19,7 @@ from salescast.ml.evaluate import CAUSAL, DASHBOARD, REPORT, Evaluation, Preset,
 from salescast.operators import breakdowns as bd
 from salescast.operators import forecasts as fc
 from salescast.operators import series as sr
-from salescast.operators.scalars import one_row
+from salescast.operators.scalars import one_row, with_row
 from salescast.plans import sales
 from salescast.session import run_folder
 from salescast.sources.csv_files import write_csv
@@ -125,6 +125,30 @@ def tree_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("model", "date", "forecasted_sales")
 
 
+
+def causal_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidates on the report holdout, fitted and scored once on the
+    inclusive features and once on the causal ones.
+
+    Inclusive rolling frames contain the day being predicted, so their test
+    scores are optimistic; the gap to the causal scores measures that
+    leakage. One row per model: both RMSE and MAPE, the gap in RMSE, and
+    the causal winner by RMSE (ties to the lower ``model_order``).
+    """
+    st = sales.Stages(spark, folder)
+    inclusive = evaluation_of(st, REPORT).leaderboard.select(
+        "model", F.col("rmse").alias("inclusive_rmse"), F.col("mape").alias("inclusive_mape"))
+    ev = evaluation_of(st, CAUSAL)
+    best = ev.winners.select(F.col("model").alias("_best"))
+    causal = with_row(ev.leaderboard, best)
+    return causal.join(inclusive, "model", "left").select(
+        "model", "model_order",
+        F.col("rmse").alias("causal_rmse"), F.col("mape").alias("causal_mape"),
+        "inclusive_rmse", "inclusive_mape",
+        (F.col("rmse") - F.col("inclusive_rmse")).alias("rmse_gap"),
+        F.coalesce(F.col("model") == F.col("_best"), F.lit(False)).alias("is_best"),
+    )
+
 # The report run ------------------------------------------------------------------
 
 @dataclass

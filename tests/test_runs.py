@@ -73,3 +73,15 @@ def test_tree_recursive_forecast(spark, sf0001, report):
         assert all(r["forecasted_sales"] >= 0 for r in mine)
         if families[name] == "forest":
             assert all(r["forecasted_sales"] <= top_label + 1e-9 for r in mine)
+
+
+def test_causal_model_selection(spark, sf0001, report):
+    rows = fj.causal_model_selection(spark, sf0001).collect()
+    inclusive = {r["model"]: r["rmse"] for r in report.leaderboard.collect()}
+    assert {r["model"] for r in rows} == set(inclusive)
+    for r in rows:
+        assert r["inclusive_rmse"] == inclusive[r["model"]]
+        assert r["rmse_gap"] == pytest.approx(r["causal_rmse"] - r["inclusive_rmse"], rel=1e-12)
+    best = [r for r in rows if r["is_best"]]
+    assert len(best) == 1
+    assert best[0]["causal_rmse"] == min(r["causal_rmse"] for r in rows)
