@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +46,12 @@ _FITS: dict[tuple, Fitted] = {}
 
 def fingerprint(rows: DataFrame, cols: Sequence[str]) -> tuple:
     """Order-independent content digest of a table: row count and the exact
-    sum of 64-bit row hashes."""
+    sum of 64-bit row hashes. Vector columns are hashed by their values."""
+    parts = [vector_to_array(c) if isinstance(rows.schema[c].dataType, VectorUDT) else F.col(c)
+             for c in cols]
     r = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*parts).cast("decimal(38,0)")).alias("h"),
     ).first()
     return int(r["n"]), str(r["h"])
 
@@ -81,8 +85,10 @@ def evaluate(features: DataFrame, registry: Sequence[Candidate], preset: Preset,
     labelled = stable(with_vector(apply_split(features, preset.holdout, keys)))
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
-    digest_cols = [*keys, "date", "label"]
-    rows = train.select(*digest_cols, "features")
+    # The digest covers everything a fit reads: two feature modes share
+    # dates and labels but not feature values.
+    digest_cols = [*keys, "date", "label", "features"]
+    rows = train.select(*digest_cols)
     # Fits are independent Spark jobs; running them from separate driver
     # threads lets the single-partition boosting fit overlap the others.
     with ThreadPoolExecutor(max_workers=max(1, len(registry))) as pool:

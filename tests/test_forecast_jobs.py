@@ -8,6 +8,7 @@ import math
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from salescast.config import BAND_WIDTH, FEATURE_COLUMNS, HORIZON, MIN_FORECAST_DAYS
@@ -33,7 +34,7 @@ def _horizon(last):
     return [last + dt.timedelta(days=i) for i in range(1, HORIZON + 1)]
 
 
-def _features_of(day, h):
+def _features_of(day, h, std_divisor=7):
     """The 17 features of ``day`` from the whole history ``h``."""
     last7 = h[-7:]
     mean7 = sum(last7) / 7
@@ -45,16 +46,16 @@ def _features_of(day, h):
         "month_cos": math.cos(2 * math.pi * day.month / 12),
         "lag_1": h[-1], "lag_7": h[-7], "lag_30": h[-30],
         "rolling_mean_7": mean7, "rolling_mean_30": sum(h[-30:]) / 30,
-        "rolling_std_7": math.sqrt(sum((v - mean7) ** 2 for v in last7) / 7),
+        "rolling_std_7": math.sqrt(sum((v - mean7) ** 2 for v in last7) / std_divisor),
         "trend": len(h),
     }
 
 
-def _brute_forecast(coef, intercept, history, last):
+def _brute_forecast(coef, intercept, history, last, std_divisor=7):
     h = list(history)
     out = []
     for day in _horizon(last):
-        f = _features_of(day, h)
+        f = _features_of(day, h, std_divisor)
         p = intercept + sum(b * f[c] for b, c in zip(coef, FEATURE_COLUMNS))
         p = 0.0 if p < 0 else p
         out.append((day, p))
@@ -148,3 +149,64 @@ def test_series_selection_and_forecast(spark, sf0001):
         assert [r["date"] for r in rows] == _horizon(bounds[key]["last_date"])
         assert {r["model"] for r in rows} == {winners[key]}
         assert all(r["forecasted_sales"] >= 0 for r in rows)
+
+
+def _by_fraction(rows):
+    rows = sorted(rows, key=lambda r: r["date"])
+    n = math.floor(len(rows) * 0.8)
+    return rows[:n], rows[n:]
+
+
+def _lstsq(train):
+    X = np.array([[1.0] + [float(r[c]) for c in FEATURE_COLUMNS] for r in train])
+    y = np.array([float(r["total_sales"]) for r in train])
+    beta = np.linalg.lstsq(X, y, rcond=None)[0]
+    return [float(b) for b in beta[1:]], float(beta[0])
+
+
+def test_fit_linear_matches_lstsq(spark, sf0001):
+    train, test = _by_fraction(_rows(sf0001, q.FEATURES))
+    coef, b0 = _lstsq(train)
+    got = {r["date"]: r for r in fj.fit_linear(spark, sf0001).collect()}
+    assert set(got) == {r["date"] for r in test}
+    for r in test:
+        want = b0 + sum(b * float(r[c]) for b, c in zip(coef, FEATURE_COLUMNS))
+        assert got[r["date"]]["prediction"] == pytest.approx(want, rel=1e-6, abs=1e-3)
+        assert got[r["date"]]["actual"] == pytest.approx(float(r["total_sales"]), rel=1e-12)
+
+
+def test_causal_forecast_matches_plain_recursion(spark, sf0001):
+    train, _ = _by_fraction(_rows(sf0001, q.CAUSAL_FEATURES))
+    coef, b0 = _lstsq(train)
+    history = [float(r["total_sales"]) for r in sorted(_rows(sf0001, q.DAILY_TOTALS), key=lambda r: r["date"])]
+    want = _brute_forecast(coef, b0, history, _last_date(sf0001), std_divisor=6)
+    got = sorted((r["date"], r["forecasted_sales"]) for r in fj.causal_recursive_forecast(spark, sf0001).collect())
+    assert [d for d, _ in got] == [d for d, _ in want]
+    for (_, g), (_, w) in zip(got, want):
+        assert g == pytest.approx(w, rel=1e-6, abs=1e-3)
+
+
+def test_predict_holdout(spark, sf0001):
+    _, test = _by_fraction(_rows(sf0001, q.FEATURES))
+    actual = {r["date"]: float(r["total_sales"]) for r in test}
+    models = {r["model"] for r in _rows(sf0001, "SELECT model FROM candidate_models")}
+    rows = fj.predict_holdout(spark, sf0001).collect()
+    assert len(rows) == len(test) * len(models)
+    assert {(r["model"], r["date"]) for r in rows} == {(m, d) for m in models for d in actual}
+    for r in rows:
+        assert r["actual"] == pytest.approx(actual[r["date"]], rel=1e-12)
+        assert r["clipped"] == (0.0 if r["prediction"] < 0 else r["prediction"])
+
+
+def test_causal_scores_come_from_causal_fits(spark, sf0001):
+    # Run after the inclusive fits of this session, so a fit reused across
+    # feature modes would show here.
+    train, test = _by_fraction(_rows(sf0001, q.CAUSAL_FEATURES))
+    coef, b0 = _lstsq(train)
+    errors = [float(r["total_sales"]) - (b0 + sum(b * float(r[c]) for b, c in zip(coef, FEATURE_COLUMNS)))
+              for r in test]
+    rmse = math.sqrt(sum(e * e for e in errors) / len(errors))
+    rows = {r["model"]: r for r in fj.causal_model_selection(spark, sf0001).collect()}
+    linear = [m for m, r in rows.items() if r["model_order"] == 1]
+    assert len(linear) == 1
+    assert rows[linear[0]]["causal_rmse"] == pytest.approx(rmse, rel=1e-6)
