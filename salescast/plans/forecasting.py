@@ -334,24 +334,14 @@ def series_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@dataclass
-class SeriesRun:
-    forecast: DataFrame    # category, region, date, model, forecasted_sales
-    metrics: DataFrame     # per series and model
-    skipped: DataFrame     # series too short to forecast
-    folder: str
-
+def series_forecasts(ev: Evaluation) -> DataFrame:
+    """``category, region, date, model, forecasted_sales``: 90 days per series
+    from its own feature-day history with its own winner.
 
-def series_run(spark: SparkSession, folder: str, out: str | None = None) -> SeriesRun:
-    """Forecast every category and region series with its own winner.
-
-    Candidates are fitted once on all series pooled; each series is scored
-    on its own test rows and forecast from its own feature-day history.
-    Series with fewer than 60 observed days are skipped and listed.
+    Series with fewer than 30 feature days have no state and are left out;
+    each fitted model steps only the series it won.
     """
-    out = out or run_folder(spark, "series")
-    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
-    ev = series_evaluation(st)
+    spark = ev.labelled.sparkSession
     feats = ev.labelled.select(*SERIES_KEYS, "date", "total_sales", "trend")
     state = rc.history_state(feats, SERIES_KEYS, on_short="drop").join(
         ev.winners.select(*SERIES_KEYS, "model"), list(SERIES_KEYS)
@@ -369,6 +359,63 @@ def series_run(spark: SparkSession, folder: str, out: str | None = None) -> Seri
     forecast = parts[0]
     for p in parts[1:]:
         forecast = forecast.unionByName(p)
+    return forecast
+
+
+def series_dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's KPI row for every category and region series at once.
+
+    The dashboard preset on the pooled series: each candidate is fitted once
+    on every series' training rows (all but the last 91 calendar days of
+    each series), test predictions are floored at zero, and each series'
+    winner has the lowest MAPE (ties to the lower ``model_order``). Per
+    series: revenue and mean daily sales over its feature days, its winner
+    with MAPE, R² and accuracy (100 - MAPE), and the total, mean per day and
+    dates of its 90-day forecast. Series too short to forecast keep NULL
+    forecast figures. All parts are per-series tables joined on the keys.
+    """
+    st = sales.Stages(spark, folder)
+    keys = list(SERIES_KEYS)
+    ev = evaluate(st.series_features(), registry(spark, folder), DASHBOARD, keys=SERIES_KEYS)
+    days = ev.labelled.groupBy(*keys).agg(
+        F.sum("total_sales").cast("decimal(28,4)").alias("total_revenue"),
+        (F.sum("total_sales").cast("double") / F.count(F.lit(1)).cast("double")).alias("avg_daily_sales"),
+        F.count(F.lit(1)).alias("feature_days"),
+    )
+    scores = ev.winners.select(*keys, F.col("model").alias("best_model")).join(
+        ev.leaderboard.select(*keys, F.col("model").alias("best_model"),
+                              F.col("mape").alias("best_mape"), F.col("r2").alias("best_r2")),
+        [*keys, "best_model"], "left",
+    ).withColumn("accuracy", F.lit(100.0) - F.col("best_mape"))
+    totals = series_forecasts(ev).groupBy(*keys).agg(
+        F.sum("forecasted_sales").alias("forecast_total"),
+        F.min("date").alias("forecast_start"), F.max("date").alias("forecast_end"),
+    ).withColumn("forecast_mean", F.col("forecast_total") / F.lit(float(HORIZON)))
+    return days.join(scores, keys, "left").join(totals, keys, "left").select(
+        *keys, "total_revenue", "avg_daily_sales", "feature_days", "best_model", "best_mape", "best_r2",
+        "accuracy", "forecast_total", "forecast_mean", "forecast_start", "forecast_end",
+    )
+
+
+@dataclass
+class SeriesRun:
+    forecast: DataFrame    # category, region, date, model, forecasted_sales
+    metrics: DataFrame     # per series and model
+    skipped: DataFrame     # series too short to forecast
+    folder: str
+
+
+def series_run(spark: SparkSession, folder: str, out: str | None = None) -> SeriesRun:
+    """Forecast every category and region series with its own winner.
+
+    Candidates are fitted once on all series pooled; each series is scored
+    on its own test rows and forecast from its own feature-day history.
+    Series with fewer than 60 observed days are skipped and listed.
+    """
+    out = out or run_folder(spark, "series")
+    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
+    ev = series_evaluation(st)
+    forecast = series_forecasts(ev)
     forecast.write.mode("overwrite").parquet(out + "/forecast")
     ev.leaderboard.write.mode("overwrite").parquet(out + "/metrics")
     bounds = sr.last_observed_date(st.series_daily, keys=SERIES_KEYS)

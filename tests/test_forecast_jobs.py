@@ -210,3 +210,30 @@ def test_causal_scores_come_from_causal_fits(spark, sf0001):
     linear = [m for m, r in rows.items() if r["model_order"] == 1]
     assert len(linear) == 1
     assert rows[linear[0]]["causal_rmse"] == pytest.approx(rmse, rel=1e-6)
+
+
+def test_series_dashboard_kpis(spark, sf0001):
+    per = defaultdict(list)
+    for r in _rows(sf0001, q.SERIES_FEATURES):
+        per[(r["category"], r["region"])].append(r["total_sales"])
+    bounds = {(r["category"], r["region"]): r for r in _rows(sf0001, q.SERIES_BOUNDS_BY_KEY)}
+    rows = {(r["category"], r["region"]): r for r in fj.series_dashboard_kpis(spark, sf0001).collect()}
+    assert set(rows) == set(per)
+    forecast_seen = False
+    for key, values in per.items():
+        r = rows[key]
+        assert r["total_revenue"] == sum(values)
+        assert r["feature_days"] == len(values)
+        assert r["avg_daily_sales"] == pytest.approx(float(sum(values)) / len(values), rel=1e-12)
+        if r["best_mape"] is not None:
+            assert r["accuracy"] == pytest.approx(100.0 - r["best_mape"], rel=1e-12)
+        if r["forecast_total"] is None:
+            assert bounds[key]["observed_days"] < MIN_FORECAST_DAYS or r["best_model"] is None
+            continue
+        forecast_seen = True
+        last = bounds[key]["last_date"]
+        assert (r["forecast_start"], r["forecast_end"]) == (last + dt.timedelta(days=1),
+                                                            last + dt.timedelta(days=HORIZON))
+        assert r["forecast_total"] >= 0
+        assert r["forecast_mean"] == pytest.approx(r["forecast_total"] / HORIZON, rel=1e-12)
+    assert forecast_seen
