@@ -56,10 +56,13 @@ def fingerprint(rows: DataFrame, cols: Sequence[str]) -> tuple:
     return int(r["n"]), str(r["h"])
 
 
-def fit_cached(c: Candidate, train: DataFrame, cols: Sequence[str]) -> Fitted:
-    """Fit ``c`` on ``train``, reusing a fit of this application on equal rows."""
+def fit_cached(c: Candidate, train: DataFrame, cols: Sequence[str], digest: tuple | None = None) -> Fitted:
+    """Fit ``c`` on ``train``, reusing a fit of this application on equal rows.
+
+    ``digest`` is ``fingerprint(train, cols)`` when the caller has it already.
+    """
     spark = train.sparkSession
-    digest = fingerprint(train, cols)
+    digest = digest or fingerprint(train, cols)
     key = (spark.sparkContext.applicationId, c.key, digest)
     if key not in _FITS:
         _FITS[key] = fit_candidate(c, train, digest[0])
@@ -89,10 +92,11 @@ def evaluate(features: DataFrame, registry: Sequence[Candidate], preset: Preset,
     # dates and labels but not feature values.
     digest_cols = [*keys, "date", "label", "features"]
     rows = train.select(*digest_cols)
+    digest = fingerprint(rows, digest_cols)
     # Fits are independent Spark jobs; running them from separate driver
     # threads lets the single-partition boosting fit overlap the others.
     with ThreadPoolExecutor(max_workers=max(1, len(registry))) as pool:
-        fitted = list(pool.map(lambda c: fit_cached(c, rows, digest_cols), registry))
+        fitted = list(pool.map(lambda c: fit_cached(c, rows, digest_cols, digest), registry))
     preds = holdout_predictions(fitted, test, keys)
     scored = "clipped" if preset.clip_scores else "prediction"
     m = metric_columns("actual", scored)
