@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.operators.scalars import with_row
-
 from salescast.config import TOTAL_TYPE
 from salescast.functions.calendar import day_name_of_weekday, weekday, year_month
+from salescast.operators.scalars import with_row
 
 
 def daily_sales(clean: DataFrame, keys: Sequence[str] = (), date_col: str = "order_date",
@@ -58,11 +57,11 @@ def monthly_sales(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def monthly_category_sales(clean: DataFrame, dim: str = "category",
-                           date_col: str = "order_date") -> DataFrame:
+                           date_col: str = "order_date", value_col: str = "sales") -> DataFrame:
     """Total per order month and non-NULL ``dim`` value, in long form."""
     return clean.where(F.col(dim).isNotNull()).groupBy(
         year_month(date_col).alias("year_month"), F.col(dim)
-    ).agg(F.sum("sales").cast(TOTAL_TYPE).alias("total_sales"))
+    ).agg(F.sum(value_col).cast(TOTAL_TYPE).alias("total_sales"))
 
 
 def _mean_of_days() -> F.Column:

@@ -160,10 +160,10 @@ class ReportRun:
 
 
 def business_summary_of(st: sales.Stages, best: str) -> DataFrame:
-    spark, clean, daily = st.spark, st.clean, st.daily
-    revenue = clean.agg(F.sum("sales").cast("decimal(28,4)").alias("total_revenue"))
+    spark, daily = st.spark, st.daily
+    revenue = st.revenue()
     mean = bd.avg_daily_sales(daily, sr.feature_days(daily)).select("avg_daily_sales")
-    top = bd.top_category(bd.category_sales(clean)).select(F.col("category").alias("top_category"))
+    top = bd.top_category(st.category_sales()).select(F.col("category").alias("top_category"))
     return one_row(spark, revenue, mean, top).select(
         F.lit(best).alias("best_model"), "total_revenue", "avg_daily_sales", "top_category"
     )
@@ -174,7 +174,7 @@ def report_run(spark: SparkSession, folder: str, out: str | None = None) -> Repo
     days with the winner (not refitted), and publish the metrics table, the
     forecast CSV and the summary row under ``out``."""
     out = out or run_folder(spark, "report")
-    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
+    st = sales.Stages(spark, folder)
     ev = evaluation_of(st, REPORT)
     best = single_winner(ev)
     forecast = forecast_with(best, st.features()).select("date", "forecasted_sales")
@@ -228,12 +228,11 @@ def _dashboard_parts(st: sales.Stages):
 
 def kpis_of(st: sales.Stages, ev: Evaluation, best: ft.Fitted, days: DataFrame,
             forecast: DataFrame) -> DataFrame:
-    clean = st.clean
     rev = days.agg(
         F.sum("total_sales").cast("decimal(28,4)").alias("total_revenue"),
         (F.sum("total_sales").cast("double") / F.count(F.lit(1)).cast("double")).alias("avg_daily_sales"),
     )
-    cats = bd.category_count(clean)
+    cats = st.category_count()
     score = ev.leaderboard.where(F.col("model") == best.name).select(
         F.col("model").alias("best_model"), F.col("mape").alias("best_mape"), F.col("r2").alias("best_r2"),
         (F.lit(100.0) - F.col("mape")).alias("accuracy"),
@@ -277,7 +276,7 @@ def dashboard_run(spark: SparkSession, folder: str, out: str | None = None) -> D
     with a band, and the KPI, timeline and breakdown tables, published under
     ``out``."""
     out = out or run_folder(spark, "dashboard")
-    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
+    st = sales.Stages(spark, folder)
     ev, best, feats, days, recent, banded = _dashboard_parts(st)
     banded.coalesce(1).write.mode("overwrite").parquet(out + "/forecast")
     forecast = spark.read.parquet(out + "/forecast")
@@ -285,12 +284,11 @@ def dashboard_run(spark: SparkSession, folder: str, out: str | None = None) -> D
     kpis.write.mode("overwrite").parquet(out + "/kpis")
     timeline = timeline_of(ev, best, days, recent, forecast)
     timeline.write.mode("overwrite").parquet(out + "/timeline")
-    clean = st.clean
     breakdowns = {
         "monthly": bd.monthly_sales(days),
         "weekday": bd.weekday_spine(days),
-        "category": bd.ranked_totals(bd.category_sales(clean)),
-        "monthly_category": bd.monthly_category_sales(clean),
+        "category": bd.ranked_totals(st.category_sales()),
+        "monthly_category": st.monthly_category_sales(),
     }
     for name, df in breakdowns.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
@@ -413,7 +411,7 @@ def series_run(spark: SparkSession, folder: str, out: str | None = None) -> Seri
     Series with fewer than 60 observed days are skipped and listed.
     """
     out = out or run_folder(spark, "series")
-    st = sales.Stages(spark, folder, persist_to=out + "/clean_lines")
+    st = sales.Stages(spark, folder)
     ev = series_evaluation(st)
     forecast = series_forecasts(ev)
     forecast.write.mode("overwrite").parquet(out + "/forecast")

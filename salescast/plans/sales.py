@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.config import MIN_FORECAST_DAYS
+from salescast.config import MIN_FORECAST_DAYS, TOTAL_TYPE
 from salescast.functions import calendar as cal
 from salescast.operators import breakdowns as bd
 from salescast.operators import cleaning as cl
@@ -23,37 +23,58 @@ SERIES_KEYS = ("category", "region")
 # Shared stages -------------------------------------------------------------
 
 class Stages:
-    """The clean lines and daily series of one data folder, computed once.
-
-    With ``persist_to`` the clean lines are written there and read back, so
-    a run that publishes several tables shuffles the raw lines only once.
-    The daily series (one row per day, or per series and day) is small and
-    is checkpointed, so models and forecasts read a short lineage.
+    """The shared stages of a run over one data folder, each computed once.
+
+    The raw lines are shuffled once, into ``cells``: sales per category,
+    region and order date, NULL keys kept as their own groups. It is
+    checkpointed to the shared folder, and every total a run needs (the
+    daily series, the per-series days, category and month breakdowns,
+    revenue, category count) is an exact decimal re-aggregation of it. Its
+    size is bounded by categories x regions x calendar days, however many
+    lines were summed, so no run writes a copy of the clean lines.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, persist_to: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        lines = cl.clean_sales(order_lines(spark, folder))
-        if persist_to:
-            lines.write.mode("overwrite").parquet(persist_to)
-            lines = spark.read.parquet(persist_to)
-        self.clean = lines
+        self.clean = cl.clean_sales(order_lines(spark, folder))
+        self._cells = None
         self._daily = None
         self._series = None
 
+    @property
+    def cells(self) -> DataFrame:
+        """``category, region, date, total_sales`` of the clean lines."""
+        if self._cells is None:
+            self._cells = bd.daily_sales(self.clean, keys=SERIES_KEYS, drop_null_keys=False).checkpoint(eager=True)
+        return self._cells
+
     @property
     def daily(self) -> DataFrame:
         if self._daily is None:
-            self._daily = bd.daily_sales(self.clean).checkpoint(eager=True)
+            self._daily = bd.daily_sales(self.cells, date_col="date", value_col="total_sales").checkpoint(eager=True)
         return self._daily
 
     @property
     def series_daily(self) -> DataFrame:
         if self._series is None:
-            self._series = bd.daily_sales(self.clean, keys=SERIES_KEYS).checkpoint(eager=True)
+            self._series = bd.daily_sales(self.cells, keys=SERIES_KEYS, date_col="date",
+                                          value_col="total_sales").checkpoint(eager=True)
         return self._series
 
+    def revenue(self) -> DataFrame:
+        """One row: ``total_revenue`` over all clean lines."""
+        return self.cells.agg(F.sum("total_sales").cast(TOTAL_TYPE).alias("total_revenue"))
+
+    def category_sales(self) -> DataFrame:
+        return bd.dimension_sales(self.cells, "category", value_col="total_sales")
+
+    def monthly_category_sales(self) -> DataFrame:
+        return bd.monthly_category_sales(self.cells, date_col="date", value_col="total_sales")
+
+    def category_count(self) -> DataFrame:
+        return bd.category_count(self.cells)
+
     def features(self, mode: str = "inclusive") -> DataFrame:
         return sr.feature_matrix(self.daily, mode=mode)
 
