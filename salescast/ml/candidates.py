@@ -12,12 +12,41 @@ from dataclasses import dataclass, field
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salescast.config import CANDIDATES
 
 FAMILIES = ("linear", "forest", "boosting")
 
+# Bounds of the split statistics a forest task may hold per pass (MiB).
+FOREST_TASK_MEMORY_MB = (256, 1024)
+
+
+def _mebibytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)  # a bare number is MiB, as in Spark
+
+
+def forest_task_memory(spark: SparkSession) -> int:
+    """Per-task budget for forest split statistics: a quarter of an
+    executor's heap shared by its concurrent tasks, within the bounds.
+
+    Every running task allocates its own budget, so the budget is divided
+    by the tasks an executor runs at once; deeper trees then take more
+    passes instead of more memory.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap, tasks = conf.get("spark.driver.memory", "1g"), sc.defaultParallelism
+    else:
+        heap, tasks = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    low, high = FOREST_TASK_MEMORY_MB
+    return max(low, min(high, _mebibytes(heap) // (4 * max(1, tasks))))
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -46,7 +75,8 @@ def load_registry(candidates: DataFrame) -> list[Candidate]:
     return out
 
 
-def estimator(c: Candidate, features: str = "features", label: str = "label") -> Estimator:
+def estimator(c: Candidate, features: str = "features", label: str = "label",
+              spark: SparkSession | None = None) -> Estimator:
     """The MLlib estimator for a candidate.
 
     * linear: least squares with intercept and no penalty. Features are
@@ -69,7 +99,8 @@ def estimator(c: Candidate, features: str = "features", label: str = "label") ->
             featuresCol=features, labelCol=label, numTrees=int(p.get("n_estimators", 100)),
             maxDepth=int(p.get("max_depth", 5)), seed=int(p.get("random_state", 0)),
             featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-            maxMemoryInMB=1024, cacheNodeIds=True,
+            maxMemoryInMB=forest_task_memory(spark) if spark else FOREST_TASK_MEMORY_MB[0],
+            cacheNodeIds=True,
         )
     if c.family == "boosting":
         return GBTRegressor(

@@ -90,7 +90,7 @@ def fit_candidate(c: Candidate, train: DataFrame, rows: int | None = None) -> Fi
         data = data.withColumn("label", F.col("label") - F.lit(offset))
     data = data.cache()
     try:
-        model = estimator(c).fit(data)
+        model = estimator(c, spark=spark).fit(data)
     finally:
         data.unpersist()
     return Fitted(c, model, offset)
