@@ -8,6 +8,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -55,7 +56,12 @@ def ensure_shared_dir(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_KEY} to a shared folder; jobs publish tables and cut lineage there"
             )
         path = tempfile.mkdtemp(prefix="salescast-")
-        spark.conf.set(CHECKPOINT_KEY, path)
+        try:
+            spark.conf.set(CHECKPOINT_KEY, path)
+        except AnalysisException:
+            # Some sessions refuse runtime changes to core settings; the
+            # context's checkpoint folder set below then names the folder.
+            pass
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(path)
     return path
