@@ -58,8 +58,9 @@ class Stages:
     @property
     def series_daily(self) -> DataFrame:
         if self._series is None:
-            self._series = bd.daily_sales(self.cells, keys=SERIES_KEYS, date_col="date",
-                                          value_col="total_sales").checkpoint(eager=True)
+            # The roll-up already has one row per series and day; only lines
+            # with a NULL key are left out of the series, as in daily_sales.
+            self._series = self.cells.na.drop(subset=list(SERIES_KEYS)).checkpoint(eager=True)
         return self._series
 
     def revenue(self) -> DataFrame:
