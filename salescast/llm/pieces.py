@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -31,7 +32,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Characters whose suffixes are sorted together.
 INDEX_CHARS = 1_000_000
 #: Places of the table that remembers which pairs of pieces stay apart.
-PAIR_SLOTS = 1 << 21
+PAIR_SLOTS = 1 << 22
 
 
 @dataclass
@@ -80,8 +81,15 @@ class Codec:
         for row, p in enumerate(ids):
             self.spelled[row, : len(p)] = [ord(c) for c in p]
         self.joins = {a + b for p in ids for a, b in zip(p, p[1:])}
-        lone = "".join(c for c in "\n\t\r" if not any(c in pair for pair in self.joins))  # these stand alone
-        self.words = re.compile(f"[{re.escape(lone)}]|{SPACE}*[^{SPACE}{re.escape(lone)}]+|{SPACE}+" if lone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # text may be cut where no piece goes across: the shorter the words, the more often they repeat
+        lone = re.escape("".join(c for c in "\n\t" if not any(c in pair for pair in self.joins)))
+        signs, more = set(), set(string.punctuation + "\r")
+        while more:  # with a sign go the characters that share a piece with it
+            signs |= more
+            more = {c for pair in self.joins if (pair[0] in signs) != (pair[1] in signs) and pair[0] != SPACE for c in pair} - signs
+        apart, signs = not any(c.isalpha() for c in signs), re.escape("".join(sorted(signs)))
+        runs = [f"{SPACE}*[{signs}]+", f"{SPACE}*[^{signs}{SPACE}{lone}]+"] if apart else [f"{SPACE}*[^{SPACE}{lone}]+"]
+        self.words = re.compile("|".join([*runs, f"{SPACE}+", *([f"[{lone}]"] if lone else [])]))
         self.pair_keys = np.full(PAIR_SLOTS, -1, np.int64)
         self.pair_apart = np.zeros(PAIR_SLOTS, bool)
         self.raw = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
