@@ -99,7 +99,10 @@ def filters(data: bytes, ranks: np.ndarray) -> np.ndarray:
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """Mean over the shorter chain of each filter's best overlap, from 0 (as chance has it) to 1 (all bits shared)."""
+    """Mean over the shorter chain of each filter's best overlap, from 0 (as chance has it) to 1.
+
+    The overlap is measured against the smaller filter, so a part of a text is as like it as the text itself.
+    """
     if not len(one) or not len(other):
         return float(len(one) == len(other))
     if len(one) > len(other) or len(one) == len(other) and one.tobytes() > other.tobytes():

@@ -103,11 +103,12 @@ class ExampleIndex:
         # similar vectors side by side keep the bounds of blocks tight
         rows = sorted((e for e in examples if e[3]), key=lambda e: (e[3], e[0]))
         self.ids, self.toxic, self.weight = (np.array([e[i] for e in rows]) for i in range(3))
-        self.postings = np.zeros((len(rarity), -(-len(rows) // BLOCK) * BLOCK))
+        blocks = -(-len(rows) // BLOCK)
+        self.postings = np.zeros((len(rarity), blocks * BLOCK))
         for i, row in enumerate(rows):
             terms, weights = self.vector(row[3])
             self.postings[terms, i] = weights
-        self.largest = self.postings.reshape(len(rarity), -1, BLOCK).max(axis=2)
+        self.largest = self.postings.reshape(len(rarity), blocks, BLOCK).max(axis=2)
         self.score = lru_cache(100_000)(self._score)
 
     def vector(self, counts) -> tuple[list[int], np.ndarray]:
