@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +74,14 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partitions(spark: SparkSession, rows: int, family: str) -> int:
-    par = spark.sparkContext.defaultParallelism
-    return max(1, min(par, math.ceil(rows / ROWS_PER_PARTITION[family])))
+def _spread(train: DataFrame, rows: int, family: str) -> DataFrame:
+    """Training rows dealt out by their values, into as many partitions as their number asks for.
+
+    MLlib draws its samples by partition, so a fit must not depend on the session's cores or on the file layout.
+    """
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION[family]))
+    values = train.select("features", "label", vector_to_array("features").alias("values"))
+    return values.repartition(parts, "values", "label").sortWithinPartitions("values", "label").drop("values")
 
 
 def fit_candidate(c: Candidate, train: DataFrame, rows: int | None = None) -> Fitted:
@@ -83,7 +89,7 @@ def fit_candidate(c: Candidate, train: DataFrame, rows: int | None = None) -> Fi
     spark = train.sparkSession
     if rows is None:
         rows = train.count()
-    data = train.select("features", "label").repartition(_partitions(spark, rows, c.family))
+    data = _spread(train, rows, c.family)
     offset = 0.0
     if c.family == "boosting":
         offset = float(data.agg(F.avg("label")).first()[0])
@@ -96,13 +102,6 @@ def fit_candidate(c: Candidate, train: DataFrame, rows: int | None = None) -> Fi
     return Fitted(c, model, offset)
 
 
-def fit_all(registry: Sequence[Candidate], train: DataFrame) -> list[Fitted]:
-    """Fit every candidate once on the same (checkpointed) training rows."""
-    train = stable(train.select("features", "label"))
-    rows = train.count()
-    return [fit_candidate(c, train, rows) for c in registry]
-
-
 def holdout_predictions(fitted: Sequence[Fitted], test: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, model, model_order, date, actual, prediction, clipped)`` for
     every model on the test rows, scored from their actual features."""

@@ -142,11 +142,16 @@ def top_category(totals: DataFrame, dim: str = "category") -> DataFrame:
 def value_labels(totals: DataFrame, dim: str = "category") -> DataFrame:
     """Text labels per total: '$1,234.56', '$1,235', '$1.23M' and '12.3%'.
 
-    ``format_number`` rounds the exact decimal half to even.
+    All are rounded once, half to even. The share is NULL when the grand total is 0.
     """
-    grand = totals.agg(F.sum("total_sales")).scalar()
+    grand = F.nullif(totals.agg(F.sum("total_sales").cast("decimal(28,4)")).scalar(), F.lit(0))
     v = F.col("total_sales")
-    share = (v * F.lit(100)).cast("decimal(38,10)") / grand
+    part = (F.abs(v) * 1000 * 10000).cast("decimal(38,0)")
+    whole = (F.abs(grand) * 10000).cast("decimal(38,0)")
+    rest = part % whole
+    tenths = ((part - rest) / whole).cast("bigint")
+    up = (rest * 2 > whole) | ((rest * 2 == whole) & (tenths % 2 == 1))
+    share = (tenths + up.cast("bigint")) * F.signum(v).cast("int") * F.signum(grand).cast("int") / F.lit(10)
     return totals.select(
         dim,
         F.concat(F.lit("$"), F.format_number(v, 2)).alias("dollars"),

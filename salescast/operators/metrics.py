@@ -26,16 +26,26 @@ def used(actual: str = "actual", prediction: str = "prediction") -> Column:
     return _present(F.col(actual)) & _present(F.col(prediction))
 
 
+def _exact_sum(x: Column, scale: int) -> Column:
+    """Sum that does not depend on the order of the rows: each value is taken as a decimal.
+
+    Values too large for that (or infinite) turn the whole sum into one of doubles, so no row is lost.
+    """
+    exact = x.try_cast(f"decimal(38,{scale})")
+    return F.coalesce(F.when(F.count(exact) == F.count(x), F.try_sum(exact).cast("double")), F.sum(x))
+
+
 def metric_columns(actual: str = "actual", prediction: str = "prediction") -> dict[str, Column]:
     """Aggregate expressions: n_rows, mae, rmse, mape, zero_actuals, r2."""
     a, p = F.col(actual), F.col(prediction)
     ok = used(actual, prediction)
     err = F.when(ok, a - p)
     n = F.count(err)
-    sse = F.sum(err * err)
-    nonzero = ok & (a != 0)
-    # Total sum of squares from the population variance of the used actuals.
-    sst = F.var_pop(F.when(ok, a)) * n
+    sse = _exact_sum(err * err, 10)
+    relative = F.when(ok & (a != 0), F.abs(a - p) / F.abs(a))
+    # Total sum of squares from the population variance, which rounding keeps from being 0 for constant actuals.
+    kept = F.when(ok, a)
+    sst = F.when(F.min(kept) == F.max(kept), F.lit(0.0)).otherwise(F.var_pop(kept) * n)
     r2 = (
         F.when(n < 2, F.lit(None).cast("double"))
         .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -43,9 +53,9 @@ def metric_columns(actual: str = "actual", prediction: str = "prediction") -> di
     )
     return {
         "n_rows": n,
-        "mae": F.avg(F.abs(err)),
-        "rmse": F.sqrt(F.avg(err * err)),
-        "mape": F.lit(100.0) * F.avg(F.when(nonzero, F.abs(a - p) / F.abs(a))),
+        "mae": _exact_sum(F.abs(err), 10) / F.nullif(n, F.lit(0)),
+        "rmse": F.sqrt(sse / F.nullif(n, F.lit(0))),
+        "mape": F.lit(100.0) * _exact_sum(relative, 16) / F.nullif(F.count(relative), F.lit(0)),
         "zero_actuals": F.count(F.when(ok & (a == 0), F.lit(1))),
         "r2": r2,
     }

@@ -22,7 +22,8 @@ from salescast.operators import series as sr
 from salescast.operators.scalars import one_row, with_row
 from salescast.plans import sales
 from salescast.session import run_folder
-from salescast.sources.csv_files import write_csv
+from salescast.plans.publish import table_location
+from salescast.sources.csv_files import read_csv, write_csv
 from salescast.sources.tables import candidate_models
 
 SERIES_KEYS = sales.SERIES_KEYS
@@ -173,7 +174,7 @@ def report_run(spark: SparkSession, folder: str, out: str | None = None) -> Repo
     """Clean, features, 80/20 holdout, three fits, pick by RMSE, forecast 90
     days with the winner (not refitted), and publish the metrics table, the
     forecast CSV and the summary row under ``out``."""
-    out = out or run_folder(spark, "report")
+    out = out or table_location(spark, "report", folder)
     st = sales.Stages(spark, folder)
     ev = evaluation_of(st, REPORT)
     best = single_winner(ev)
@@ -184,8 +185,7 @@ def report_run(spark: SparkSession, folder: str, out: str | None = None) -> Repo
     summary = business_summary_of(st, best.name)
     summary.write.mode("overwrite").parquet(out + "/summary")
     return ReportRun(
-        forecast=spark.read.schema("date DATE, forecasted_sales DOUBLE").option("header", True)
-        .csv(out + "/forecast"),
+        forecast=read_csv(spark, out + "/forecast", "date DATE, forecasted_sales DOUBLE"),
         metrics=spark.read.parquet(out + "/metrics"),
         summary=spark.read.parquet(out + "/summary"),
         folder=out,
@@ -261,9 +261,11 @@ def timeline_of(ev: Evaluation, best: ft.Fitted, days: DataFrame, recent: DataFr
         part(ma, "moving_average", "ma_7"),
         part(test, "test_actual", "actual"),
         part(test, "test_prediction", "clipped"),
-        part(forecast, "forecast", "forecasted_sales"),
-        part(forecast, "band_lower", "band_lower"),
-        part(forecast, "band_upper", "band_upper"),
+        # one pass over the forecast gives all three of its lines
+        forecast.withColumnRenamed("forecasted_sales", "forecast").select("date", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("series"), F.col(c).cast("double").alias("value"))
+            for c in ("forecast", "band_lower", "band_upper")
+        ])).alias("point")).select("point.series", "date", "point.value"),
     ]
     out = parts[0]
     for p in parts[1:]:

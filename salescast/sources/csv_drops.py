@@ -4,7 +4,8 @@ Each row holds one whole file. Files are parsed in parallel, one task per
 batch of files, with Python's ``csv`` module inside ``mapInPandas``: it
 handles quoted commas, doubled quotes, quoted line breaks and CRLF endings.
 The header is trimmed and mapped to snake-case column names; every value
-stays text for the cleaning rules that follow.
+stays text for the cleaning rules that follow, and missing-value texts become
+NULL.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from salescast.config import CLEAN_COLUMNS
 from salescast.session import ship_package
-from salescast.sources.csv_files import snake_case
+from salescast.sources.csv_files import MISSING_TEXTS, snake_case
 
 RECORD_COLUMNS = CLEAN_COLUMNS
 RECORD_SCHEMA = T.StructType(
@@ -36,9 +37,11 @@ def iter_records(content: bytes, encoding: str = "latin-1"):
     if header is None:
         return
     names = [snake_case(h) for h in header]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after trimming: {names}")
     for rec in reader:
         if rec:
-            yield {n: (rec[i] if i < len(rec) else None) for i, n in enumerate(names)}
+            yield {n: (rec[i] if i < len(rec) and rec[i] not in MISSING_TEXTS else None) for i, n in enumerate(names)}
 
 
 def parse_file(content: bytes, encoding: str = "latin-1") -> list[dict]:

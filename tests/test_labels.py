@@ -28,3 +28,18 @@ def test_half_even_and_negative(spark):
                                "category string, total_sales decimal(28,4)")
     got = {r.category: (r.dollars, r.whole) for r in bd.value_labels(df).collect()}
     assert got == {"a": ("$2.50", "$2"), "b": ("$-5.00", "$-5"), "c": ("$1,234.56", "$1,235")}
+
+
+def test_share_is_rounded_once_and_null_for_a_zero_total(spark):
+    from decimal import Decimal
+
+    from salescast.operators.breakdowns import value_labels
+
+    def shares(*totals):
+        rows = [(str(i), Decimal(t)) for i, t in enumerate(totals)]
+        frame = spark.createDataFrame(rows, "category string, total_sales decimal(28,4)")
+        return [r.share for r in value_labels(frame).orderBy("category").collect()]
+
+    assert shares("12349999.99", "87650000.01") == ["12.3%", "87.7%"]
+    assert shares("5", "-5") == [None, None]
+    assert shares("-1", "3") == ["-50.0%", "150.0%"]

@@ -62,3 +62,21 @@ def test_clip_keeps_null_and_nan(spark):
     df = spark.createDataFrame([(-1.0,), (2.0,), (None,), (float("nan"),)], "p double")
     got = [r[0] for r in df.select(clip_non_negative("p")).collect()]
     assert got[:3] == [0.0, 2.0, None] and got[3] != got[3]
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    import numpy as np
+
+    from salescast.operators import metrics as mt
+
+    rng = np.random.default_rng(4)
+    errors = rng.normal(0, 1000, 60).tolist()
+    rows = [(1, "ALL", m, 99.99, 99.99 + e) for m in ("A", "B") for e in errors] + [(1, "ALL", "C", 99.99, 100.99)] * 30
+    rows += [(1, "ALL", "D", 5.0, float("inf")), (1, "ALL", "D", 1.0, 1e300)]
+    tables = []
+    for parts in (1, 3, 8):
+        frame = spark.createDataFrame(rows, "run_id long, series string, model string, actual double, prediction double").repartition(parts)
+        found = {r.model: r for r in mt.metric_table(frame, ("n_rows", "mae", "rmse", "mape", "r2")).collect()}
+        assert found["A"][3:] == found["B"][3:] and found["C"].r2 == 0.0 and found["D"].rmse == float("inf")
+        tables.append(found)
+    assert tables[0] == tables[1] == tables[2]

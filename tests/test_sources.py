@@ -79,3 +79,16 @@ def test_clean_lines_job_replaces_table(spark, sf0001, tmp_path):
     b = pb.publish_clean_lines(spark, sf0001, out)
     assert b.lines.count() == n
     assert b.shape.first()["rows"] == n and b.shape.first()["columns"] == 18
+
+
+def test_texts_read_back_unchanged(spark, tmp_path):
+    texts = ["East ", " a", "", None, 'say "hi", he said', "two\nlines", "NA", "\ttab"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, name string")
+    write_csv(rows, str(tmp_path / "texts"))
+    assert [r.name for r in read_csv(spark, str(tmp_path / "texts"), "id int, name string").orderBy("id").collect()] == texts
+
+
+def test_missing_texts_are_null_in_delivered_files():
+    records = cd.parse_file(b'Row ID, Region ,Category\r\n1,,"NA"\r\n2,East,"a\r\nb"\r\n')
+    assert records == [{"row_id": "1", "region": None, "category": None}, {"row_id": "2", "region": "East", "category": "a\r\nb"}]
+    assert cd.parse_file(b"Row ID,Region\n") == []
