@@ -26,6 +26,8 @@ from salescast.session import run_folder
 
 # Rows per partition that keep the MLlib tree fits busy without paying for
 # many tiny tasks on every tree level.
+#: Small training sets get up to eight partitions, larger ones as many as keep each below MOST_ROWS.
+MOST_ROWS = 50000
 ROWS_PER_PARTITION = {"linear": 50000, "forest": 300, "boosting": 5000}
 
 
@@ -79,7 +81,7 @@ def _spread(train: DataFrame, rows: int, family: str) -> DataFrame:
 
     MLlib draws its samples by partition, so a fit must not depend on the session's cores or on the file layout.
     """
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION[family]))
+    parts = max(1, min(8, math.ceil(rows / ROWS_PER_PARTITION[family])), math.ceil(rows / MOST_ROWS))
     values = train.select("features", "label", vector_to_array("features").alias("values"))
     return values.repartition(parts, "values", "label").sortWithinPartitions("values", "label").drop("values")
 
