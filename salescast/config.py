@@ -14,10 +14,6 @@ CLEAN_COLUMNS = (
     "segment", "city", "state", "region", "product_id", "category",
     "sub_category", "product_name", "sales", "quantity", "discount", "profit",
 )
-TEXT_COLUMNS = (
-    "order_id", "ship_mode", "customer_id", "segment", "city", "state", "region",
-    "product_id", "category", "sub_category", "product_name",
-)
 DATE_COLUMNS = ("order_date", "ship_date")
 NUMBER_COLUMNS = ("sales", "quantity", "discount", "profit")
 
@@ -49,14 +45,6 @@ MOVING_AVERAGE_ROWS = 7
 # A forecast reads WARMUP values back from the trimmed history.
 MIN_FORECAST_DAYS = 2 * WARMUP
 
-# The candidate regressors and their tie-break order.
-CANDIDATES = (
-    ("Linear Regression", 1, "linear", {"fit_intercept": True}),
-    ("Random Forest", 2, "forest", {"max_depth": 12, "n_estimators": 200, "random_state": 42}),
-    ("Gradient Boosting", 3, "boosting",
-     {"learning_rate": 0.05, "max_depth": 4, "n_estimators": 200, "random_state": 42}),
-)
-
 # Largest exported model (node arrays, in bytes) shipped to the forecasting
 # tasks. A tree ensemble has at most trees * (2^(depth+1) - 1) nodes of
 # 40 bytes, so 200 trees of depth 12 stay under 66 MB.

@@ -11,11 +11,9 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.config import CANDIDATES
-
 FAMILIES = ("linear", "forest", "boosting")
 
 # Bounds of the split statistics a forest task may hold per pass (MiB).
@@ -60,10 +58,6 @@ class Candidate:
         return f"{self.model}|{self.order}|{self.family}|{json.dumps(self.params, sort_keys=True)}"
 
 
-def default_registry() -> list[Candidate]:
-    return [Candidate(m, o, f, dict(p)) for m, o, f, p in CANDIDATES]
-
-
 def load_registry(candidates: DataFrame) -> list[Candidate]:
     """Read the registry table (one row per candidate) in tie-break order."""
     rows = candidates.select("model", "model_order", "family", "params").orderBy("model_order").collect()
@@ -83,9 +77,8 @@ def estimator(c: Candidate, features: str = "features", label: str = "label",
       centred and scaled first, which makes the normal equations well
       conditioned without changing the predictions.
     * forest: bootstrap trees, every feature considered at each split.
-    * boosting: MLlib fits each later tree to twice the residual of the
-      squared loss, so the step size is half the learning rate. The caller
-      centres the label on its training mean so that boosting starts from it.
+    * boosting: one stage, a single tree. The caller fits one after another
+      to what the stages before leave over.
     """
     p = c.params
     if c.family == "linear":
@@ -103,10 +96,8 @@ def estimator(c: Candidate, features: str = "features", label: str = "label",
             cacheNodeIds=True,
         )
     if c.family == "boosting":
-        return GBTRegressor(
-            featuresCol=features, labelCol=label, maxIter=int(p.get("n_estimators", 100)),
-            stepSize=float(p.get("learning_rate", 0.1)) / 2.0, maxDepth=int(p.get("max_depth", 3)),
-            seed=int(p.get("random_state", 0)), lossType="squared", subsamplingRate=1.0,
-            featureSubsetStrategy="all",
+        return DecisionTreeRegressor(
+            featuresCol=features, labelCol=label, predictionCol="_step", maxDepth=int(p.get("max_depth", 3)),
+            seed=int(p.get("random_state", 0)),
         )
     raise ValueError(f"unknown model family {c.family!r}")

@@ -22,6 +22,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescast.config import FEATURE_COLUMNS
 from salescast.ml.candidates import Candidate
 from salescast.ml.fit import Fitted, fit_candidate, holdout_predictions, stable, with_vector
 from salescast.operators.metrics import metric_columns, winner
@@ -56,16 +57,14 @@ def fingerprint(rows: DataFrame, cols: Sequence[str]) -> tuple:
     return int(r["n"]), str(r["h"])
 
 
-def fit_cached(c: Candidate, train: DataFrame, cols: Sequence[str], digest: tuple | None = None) -> Fitted:
+def fit_cached(c: Candidate, train: DataFrame, digest: tuple, cols: Sequence[str] = FEATURE_COLUMNS) -> Fitted:
     """Fit ``c`` on ``train``, reusing a fit of this application on equal rows.
 
-    ``digest`` is ``fingerprint(train, cols)`` when the caller has it already.
+    ``digest`` is the :func:`fingerprint` of ``train``, ``cols`` the columns in its feature vector.
     """
-    spark = train.sparkSession
-    digest = digest or fingerprint(train, cols)
-    key = (spark.sparkContext.applicationId, c.key, digest)
+    key = (train.sparkSession.sparkContext.applicationId, c.key, tuple(cols), digest)
     if key not in _FITS:
-        _FITS[key] = fit_candidate(c, train, digest[0])
+        _FITS[key] = fit_candidate(c, train, digest[0], cols)
     return _FITS[key]
 
 
@@ -83,9 +82,13 @@ class Evaluation:
 
 
 def evaluate(features: DataFrame, registry: Sequence[Candidate], preset: Preset,
-             keys: Sequence[str] = ()) -> Evaluation:
+             keys: Sequence[str] = (), cols: Sequence[str] = FEATURE_COLUMNS) -> Evaluation:
+    """Fit every candidate on the training rows, score it on the test rows and pick each series' winner.
+
+    ``cols`` chooses the features that the models read, in order.
+    """
     keys = tuple(keys)
-    labelled = stable(with_vector(apply_split(features, preset.holdout, keys)))
+    labelled = stable(with_vector(apply_split(features, preset.holdout, keys), cols))
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
     # The digest covers everything a fit reads: two feature modes share
@@ -96,7 +99,7 @@ def evaluate(features: DataFrame, registry: Sequence[Candidate], preset: Preset,
     # Fits are independent Spark jobs; running them from separate driver
     # threads lets the single-partition boosting fit overlap the others.
     with ThreadPoolExecutor(max_workers=max(1, len(registry))) as pool:
-        fitted = list(pool.map(lambda c: fit_cached(c, rows, digest_cols, digest), registry))
+        fitted = list(pool.map(lambda c: fit_cached(c, rows, digest, cols), registry))
     preds = holdout_predictions(fitted, test, keys)
     scored = "clipped" if preset.clip_scores else "prediction"
     m = metric_columns("actual", scored)

@@ -16,10 +16,12 @@ import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.config import FEATURE_COLUMNS
+from salescast.config import FEATURE_COLUMNS, MAX_MODEL_BYTES
 from salescast.functions.predictions import clip_non_negative
 from salescast.ml.candidates import Candidate, estimator
 from salescast.session import run_folder
@@ -51,11 +53,13 @@ def design_matrix(features: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS,
 @dataclass
 class Fitted:
     """A fitted candidate: the MLlib model plus the label offset it was
-    trained around (boosting starts from the mean training label)."""
+    trained around (boosting starts from the mean training label) and the
+    feature columns it reads, in order."""
 
     candidate: Candidate
     model: Transformer
     offset: float = 0.0
+    cols: tuple[str, ...] = FEATURE_COLUMNS
 
     @property
     def name(self) -> str:
@@ -86,22 +90,43 @@ def _spread(train: DataFrame, rows: int, family: str) -> DataFrame:
     return values.repartition(parts, "values", "label").sortWithinPartitions("values", "label").drop("values")
 
 
-def fit_candidate(c: Candidate, train: DataFrame, rows: int | None = None) -> Fitted:
-    """Fit one candidate on ``train`` (columns ``features`` and ``label``)."""
+def _boosted(c: Candidate, train: DataFrame) -> tuple[GBTRegressionModel, float]:
+    """Boosted trees for the squared error, and the mean label that they start from.
+
+    Each tree is fitted to what the mean and the trees before it leave over, and counts with the learning rate. MLlib's
+    own boosting counts its first tree in full, so the trees are fitted one by one here and joined into its model.
+    A checkpoint after each tree keeps the next fit's plan short.
+    """
+    start = float(train.agg(F.avg("label")).first()[0])
+    rate = float(c.params.get("learning_rate", 0.1))
+    stage, trees = estimator(c), []
+    left = train.select("features", (F.col("label") - F.lit(start)).alias("label"))
+    for _ in range(int(c.params.get("n_estimators", 100))):
+        left = stable(left)
+        trees.append(stage.fit(left))
+        left = trees[-1].transform(left).select("features", (F.col("label") - F.lit(rate) * F.col("_step")).alias("label"))
+    jvm = train.sparkSession.sparkContext._jvm
+    joined = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.regression.GBTRegressionModel", f"{stage.uid}_boosted",
+        JavaWrapper._new_java_array([t._java_obj for t in trees],
+                                    jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel),
+        JavaWrapper._new_java_array([rate] * len(trees), jvm.double),
+    )
+    return GBTRegressionModel(joined), start
+
+
+def fit_candidate(c: Candidate, train: DataFrame, rows: int | None = None,
+                  cols: Sequence[str] = FEATURE_COLUMNS) -> Fitted:
+    """Fit one candidate on ``train``: ``features``, a vector of ``cols``, and ``label``."""
     spark = train.sparkSession
     if rows is None:
         rows = train.count()
-    data = _spread(train, rows, c.family)
-    offset = 0.0
-    if c.family == "boosting":
-        offset = float(data.agg(F.avg("label")).first()[0])
-        data = data.withColumn("label", F.col("label") - F.lit(offset))
-    data = data.cache()
+    data = _spread(train, rows, c.family).cache()
     try:
-        model = estimator(c, spark=spark).fit(data)
+        model, offset = _boosted(c, data) if c.family == "boosting" else (estimator(c, spark=spark).fit(data), 0.0)
     finally:
         data.unpersist()
-    return Fitted(c, model, offset)
+    return Fitted(c, model, offset, tuple(cols))
 
 
 def holdout_predictions(fitted: Sequence[Fitted], test: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -126,6 +151,10 @@ def holdout_predictions(fitted: Sequence[Fitted], test: DataFrame, keys: Sequenc
 
 # Export for the recursive forecaster ---------------------------------------
 
+#: An exported tree node: feature, threshold, two children and a value of eight bytes each.
+NODE_BYTES = 40
+
+
 def export_linear(f: Fitted) -> dict:
     """Coefficients and intercept on the raw (unscaled) features."""
     scaler, lr = f.model.stages
@@ -142,8 +171,12 @@ def export_trees(f: Fitted, spark: SparkSession) -> dict:
 
     The saved model's node table has at most ``trees * 2^(depth+1)`` rows,
     a bound set by the model settings, not by the data, so it is read to
-    the driver and shipped to the forecasting tasks as a broadcast.
+    the driver and shipped to the forecasting tasks as a broadcast. A model
+    with more than MAX_MODEL_BYTES of nodes is refused before they are read.
     """
+    if f.model.totalNumNodes * NODE_BYTES > MAX_MODEL_BYTES:
+        raise ValueError(f"{f.name} has {f.model.totalNumNodes} nodes, more than {MAX_MODEL_BYTES} bytes hold; "
+                         "lower the number or depth of trees")
     path = run_folder(spark, "models") + "/" + f.candidate.family
     f.model.write().overwrite().save(path)
     nodes = spark.read.parquet(path + "/data").select(
@@ -170,7 +203,6 @@ def export_trees(f: Fitted, spark: SparkSession) -> dict:
         "roots": starts.astype(np.int64),
         "weights": weights,
         "offset": f.offset,
-        "depth": int(f.model.getOrDefault("maxDepth")),
     }
 
 
@@ -187,11 +219,7 @@ def predict_exported(params: dict, X: np.ndarray) -> np.ndarray:
     n = X.shape[0]
     idx = np.repeat(params["roots"][:, None], n, axis=1)  # trees x rows
     rows = np.arange(n)[None, :]
-    for _ in range(params["depth"] + 1):
-        lft = left[idx]
-        leaf = lft < 0
-        if leaf.all():
-            break
+    while (left[idx] >= 0).any():
         go_left = X[rows, feature[idx]] <= threshold[idx]
-        idx = np.where(leaf, idx, np.where(go_left, lft, right[idx]))
+        idx = np.where(left[idx] < 0, idx, np.where(go_left, left[idx], right[idx]))
     return params["weights"] @ value[idx] + params["offset"]

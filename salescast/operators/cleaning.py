@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from salescast.config import CLEAN_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS
 from salescast.functions.parsing import parse_date, parse_date_strict, parse_number
 
-RAW_COLUMNS = CLEAN_COLUMNS  # the export uses the same names, all text but row_id
-
 
 def _date(name: str, strict: bool):
     return parse_date_strict(name, name) if strict else parse_date(name)

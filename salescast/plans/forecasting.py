@@ -33,10 +33,6 @@ def registry(spark: SparkSession, folder: str) -> list[Candidate]:
     return load_registry(candidate_models(spark, folder))
 
 
-def _family(reg: Sequence[Candidate], family: str) -> list[Candidate]:
-    return [c for c in reg if c.family == family]
-
-
 def evaluation_of(st: sales.Stages, preset: Preset = REPORT,
                   families: Sequence[str] | None = None) -> Evaluation:
     reg = registry(st.spark, st.folder)
@@ -52,15 +48,15 @@ def evaluation(spark: SparkSession, folder: str, preset: Preset = REPORT,
 
 def forecast_with(f: ft.Fitted, features: DataFrame, keys: Sequence[str] = (), mode: str = "inclusive",
                   horizon: int = HORIZON, on_short: str = "raise") -> DataFrame:
-    """Recursive forecast of every series with one fitted model:
-    ``(*keys, model, step, date, forecasted_sales)``."""
+    """Recursive forecast of every series with one fitted model, on the
+    features it was fitted on: ``(*keys, model, step, date, forecasted_sales)``."""
     spark = features.sparkSession
     state = rc.history_state(features, keys, mode, on_short)
     params = ft.export_model(f, spark)
     if params["kind"] == "linear":
-        out = rc.linear_rollout(state, params, keys, horizon, mode)
+        out = rc.linear_rollout(state, params, keys, horizon, mode, f.cols)
         return out.select(*keys, F.lit(f.name).alias("model"), "step", "date", "forecasted_sales")
-    return rc.model_rollout(state.withColumn("model", F.lit(f.name)), {f.name: params}, keys, horizon, mode)
+    return rc.model_rollout(state.withColumn("model", F.lit(f.name)), {f.name: params}, keys, horizon, mode, cols=f.cols)
 
 
 # Design matrix and single fits ----------------------------------------------
@@ -126,7 +122,6 @@ def tree_recursive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("model", "date", "forecasted_sales")
 
 
-
 def causal_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The candidates on the report holdout, fitted and scored once on the
     inclusive features and once on the causal ones.
@@ -352,9 +347,9 @@ def series_forecasts(ev: Evaluation) -> DataFrame:
         rows = state.where(F.col("model") == f.name)
         params = exported[f.name]
         if params["kind"] == "linear":
-            part = rc.linear_rollout(rows, params, SERIES_KEYS).withColumn("model", F.lit(f.name))
+            part = rc.linear_rollout(rows, params, SERIES_KEYS, cols=f.cols).withColumn("model", F.lit(f.name))
         else:
-            part = rc.model_rollout(rows, {f.name: params}, SERIES_KEYS)
+            part = rc.model_rollout(rows, {f.name: params}, SERIES_KEYS, cols=f.cols)
         parts.append(part.select(*SERIES_KEYS, "date", "model", "forecasted_sales"))
     forecast = parts[0]
     for p in parts[1:]:

@@ -4,15 +4,18 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from salescast.config import FEATURE_COLUMNS
 from salescast.ml import fit as ft
 from salescast.ml import recursive as rc
 from salescast.ml.candidates import Candidate
+from salescast.ml.evaluate import REPORT, evaluate
 from salescast.operators import series as sr
 from salescast.operators.splits import split_by_fraction
 from salescast.plans import sales
+from salescast.plans.forecasting import forecast_with
 
 from .test_features import ramp
 
@@ -58,6 +61,44 @@ def test_exported_trees_match_transform(spark, labelled, family, params):
         assert got.min() >= y.min() and got.max() <= y.max()
 
 
+def test_boosting_scales_every_tree(spark, labelled):
+    """Three stages equal three library trees fitted by hand to the remainders, each counted at the learning rate."""
+    train = labelled.where("split = 'train'")
+    settings = {"n_estimators": 3, "max_depth": 2, "learning_rate": 0.05, "random_state": 42}
+    f = ft.fit_candidate(Candidate("boosting", 3, "boosting", settings), train)
+    assert list(f.model.treeWeights) == [0.05] * 3
+    rows = train.select("date", "features", "label").toPandas().sort_values("date", ignore_index=True)
+    expected = np.full(len(rows), rows["label"].mean())
+    for _ in range(3):
+        left = spark.createDataFrame(rows.assign(label=rows["label"] - expected).drop(columns="date")).coalesce(1)
+        tree = DecisionTreeRegressor(maxDepth=2, seed=42).fit(left)
+        expected += 0.05 * np.array([tree.predict(v) for v in rows["features"]])
+    got = np.array([r.prediction for r in f.predict(train).orderBy("date").collect()])
+    assert np.allclose(got, expected, rtol=1e-9)
+
+
+def test_model_on_chosen_features(spark, sf001):
+    """A model on two features forecasts 90 days that match a plain recursion on them."""
+    features = sales.features(spark, sf001)
+    candidate = Candidate("Linear Regression", 1, "linear", {"fit_intercept": True})
+    f = evaluate(features, [candidate], REPORT, cols=("lag_1", "trend")).fitted[0]
+    params = ft.export_linear(f)
+    (on_last, on_trend), days = params["coef"], features.count()
+    value, expected = float(features.orderBy(F.desc("date")).first()["total_sales"]), []
+    for step in range(90):
+        value = max(0.0, params["intercept"] + on_last * value + on_trend * (days + step))
+        expected.append(value)
+    got = [r.forecasted_sales for r in forecast_with(f, features).orderBy("step").collect()]
+    assert got == pytest.approx(expected, rel=1e-9)
+
+
+def test_oversized_model_is_refused(spark, labelled, monkeypatch):
+    f = ft.fit_candidate(Candidate("forest", 2, "forest", {"n_estimators": 2, "max_depth": 2}), labelled)
+    monkeypatch.setattr(ft, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="nodes"):
+        ft.export_trees(f, spark)
+
+
 def _state(spark, mode="inclusive", days=70):
     feats = sr.feature_matrix(ramp(spark, days=days), mode=mode)
     return rc.history_state(feats, mode=mode)
