@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +41,6 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def snake_case(name: str) -> str:
-    """'Order Date' -> 'order_date', 'Sub-Category' -> 'sub_category'."""
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the folder's contents with CSV files that have a header row.
 

@@ -3,12 +3,14 @@
 import csv
 import io
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescast.plans import publish as pb
 from salescast.sources import csv_drops as cd
-from salescast.sources.csv_files import read_csv, snake_case, write_csv
+from salescast.sources.csv_files import read_csv, write_csv
 from salescast.sources.tables import csv_drops, forecast_points
 
 
@@ -17,7 +19,7 @@ def _python_records(spark, folder):
     out = []
     for r in csv_drops(spark, folder).select("drop_id", "content").collect():
         rows = list(csv.reader(io.StringIO(bytes(r.content).decode("latin-1"), newline="")))
-        names = [snake_case(h) for h in rows[0]]
+        names = [re.sub("[^0-9a-z]+", "_", h.strip().lower()) for h in rows[0]]
         for i, rec in enumerate([x for x in rows[1:] if x], start=1):
             d = dict(zip(names, rec))
             out.append((r.drop_id, i, d.get("row_id"), d.get("product_name"), d.get("sales")))
@@ -38,14 +40,34 @@ def test_repeated_delivery_adds_nothing(spark, sf001):
     assert once.where("order_id IS NOT NULL").count() == 0
 
 
-def test_multiline_and_crlf(spark):
-    # A made-up delivery: CRLF endings, a quoted line break and doubled quotes.
-    text = ('Row ID, Order Date ,Sales\r\n1,1/3/2017,"12.5"\r\n2,1/4/2017,3\r\n'
-            'x,1/4/2017,3\r\n').encode("latin-1")
-    recs = cd.parse_file(text)
-    assert [r["row_id"] for r in recs] == ["1", "2", "x"] and recs[0]["order_date"] == "1/3/2017"
-    recs = cd.parse_file('Row ID,Product Name\n7,"Desk, ""oak""\nlarge"\n'.encode("latin-1"))
-    assert recs == [{"row_id": "7", "product_name": 'Desk, "oak"\nlarge'}]
+def _records(spark, *files: bytes, columns=("row_id", "region", "product_name")):
+    """Records of made-up deliveries, numbered in the order given."""
+    drops = spark.createDataFrame([(i, "latin-1", bytearray(f)) for i, f in enumerate(files)], "drop_id long, encoding string, content binary")
+    return [tuple(r) for r in cd.drop_records(drops).orderBy("drop_id", "line_no").select(*columns).collect()]
+
+
+def test_quotes_line_breaks_and_crlf(spark):
+    crlf = b'Row ID, Region ,Product Name\r\n1,East,"Desk, ""oak""\r\nlarge"\r\n\r\nx,West,5" pipe\r\n'
+    assert _records(spark, crlf) == [("1", "East", 'Desk, "oak"\r\nlarge'), ("x", "West", '5" pipe')]
+    assert _records(spark, b'Row ID,Product Name\n1,"never closed\n2,b') == [("1", None, "never closed\n2,b")]
+
+
+def test_columns_are_found_by_name(spark):
+    other_order = "Product Name,Sales, Row ID\ncaf\u00e9,3,7\n,,8\nshort\n".encode("latin-1")
+    assert _records(spark, other_order, columns=("row_id", "product_name", "sales", "region")) == [
+        ("7", "caf\u00e9", "3", None), ("8", None, None, None), (None, "short", None, None)]
+    with pytest.raises(Exception, match="column names collide"):
+        _records(spark, b"Row ID,Region, Region \n1,a,b\n")
+
+
+def test_files_without_records(spark):
+    assert _records(spark, b"Row ID,Region\n", b"", b"Row ID,Region") == []
+
+
+def test_long_fields_and_files(spark):
+    long = b'Row ID,Product Name\n1,"' + b'a ""quoted"" word, ' * 50_000 + b'"\n' + b"2,b\n" * 50_000
+    got = _records(spark, long, columns=("row_id", "product_name"))
+    assert len(got) == 50_001 and got[0][1] == 'a "quoted" word, ' * 50_000 and got[-1] == ("2", "b")
 
 
 def test_forecast_csv_round_trip(spark, sf001, tmp_path):
@@ -88,7 +110,5 @@ def test_texts_read_back_unchanged(spark, tmp_path):
     assert [r.name for r in read_csv(spark, str(tmp_path / "texts"), "id int, name string").orderBy("id").collect()] == texts
 
 
-def test_missing_texts_are_null_in_delivered_files():
-    records = cd.parse_file(b'Row ID, Region ,Category\r\n1,,"NA"\r\n2,East,"a\r\nb"\r\n')
-    assert records == [{"row_id": "1", "region": None, "category": None}, {"row_id": "2", "region": "East", "category": "a\r\nb"}]
-    assert cd.parse_file(b"Row ID,Region\n") == []
+def test_missing_texts_are_null_in_delivered_files(spark):
+    assert _records(spark, b'Row ID,Region,Product Name\r\n1,,"NA"\r\n2,East,"a\r\nb"\r\n') == [("1", None, None), ("2", "East", "a\r\nb")]
