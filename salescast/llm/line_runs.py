@@ -2,9 +2,10 @@
 
 Every document is a sequence of line ids. Suffixes of these sequences are ranked by prefix doubling: a suffix's rank by
 its first line is given, and its rank by its first 2h lines follows from sorting the pairs (rank of its first h lines,
-rank of the h lines after them). Suffixes that share a prefix lie in one interval of the suffix array. For each suffix
-the shortest prefix with enough words is looked up in the ranks; all suffixes in its interval but the first are later
-copies. Overlapping copies merge into the longest repeated runs, which are deleted.
+rank of the h lines after them). Suffixes that share a prefix lie in one interval of the suffix array. The shortest runs
+with enough words that begin or end at each line are looked up in the ranks; all suffixes in a run's interval but the
+first are later copies. Together these runs cover every longer repeated run to its last line, so that merging the copies
+gives the longest repeated runs, which are deleted.
 
 Only DataFrame functions are used. Texts are read twice and shuffled once; everything between works on line ids.
 """
@@ -27,8 +28,12 @@ def _lines(text: Column) -> Column:
 
 
 def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each line with a word: its place among such lines (``at``) and in the text (``line``), its id, and how
-    many lines (``need``) from here on, up to ``last``, hold ``min_words`` words; ``need`` is null where the text ends first.
+    """One row for each line with a word: its place among such lines (``at``) and in the text (``line``), its id, and the
+    least and greatest length in lines (``need``, ``most``) of the runs to look up from here on.
+
+    ``need`` lines hold ``min_words`` words; both are null where the text ends first. Longer runs up to ``most`` are the
+    shortest ones that end at their last line. Two lines are always looked up together, since a repeated run also takes
+    the lines without a word between them.
 
     Rows that repeat both id and text of a document count as one document; rows without an id are left out.
     """
@@ -42,8 +47,11 @@ def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
     rows = rows.withColumn("copy", F.lag("line").over(in_order) == F.col("line")).filter("copy is null or not copy").drop("copy")
     rows = rows.withColumn("at", F.row_number().over(in_order)).withColumn("start", F.sum("words").over(in_order) - F.col("words"))
     ahead = document.orderBy("start").rangeBetween(0, min_words - 1)  # each line has a word, so a frame has few rows
-    enough = F.sum("words").over(ahead) >= min_words
-    return rows.select(*_KEY, "line", "at", "id", F.when(enough, F.count("*").over(ahead)).alias("need"), F.when(enough, F.max("line").over(ahead)).alias("last"))
+    rows = rows.withColumn("enough", F.sum("words").over(ahead) >= min_words).withColumn("held", F.count("*").over(ahead))
+    # the next line's shortest run ends one line after the last run that has to begin here; without one, the text ends
+    following = F.lead(F.when(F.col("enough"), F.greatest("held", F.lit(2))).otherwise(F.col("held") + 1)).over(document.orderBy("start"))
+    most = F.greatest("held", following)
+    return rows.select(*_KEY, "line", "at", "id", F.when(F.col("enough"), F.col("held")).alias("need"), F.when(F.col("enough"), most).alias("most"))
 
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,17 +80,20 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Earlier means a smaller doc_id, or an earlier line of the same document. ``sign`` is the hash of the text.
     """
-    ranks = _ranked(cut_lineage(_suffixes(docs, min_words)), ["id"])
+    # `last` is the line of the text where a suffix's first `lines` lines end
+    ranks = _ranked(cut_lineage(_suffixes(docs, min_words)), ["id"]).withColumn("last", F.col("line"))
     copies = _copies(ranks.filter("need = 1"), ["rank"])
     lines = 1
-    while (ranks.agg(F.max("need")).first()[0] or 0) >= 2 * lines:
+    while (ranks.agg(F.max("most")).first()[0] or 0) >= 2 * lines:
         after = Window.partitionBy(*_KEY).orderBy("at").rangeBetween(lines, lines)
-        pairs = ranks.withColumn("next", F.first("rank").over(after)).filter("next is not null")
+        pairs = ranks.withColumn("next", F.first("rank").over(after)).withColumn("last", F.first("last").over(after)).filter("next is not null")
         ranks, lines = _ranked(pairs.withColumnRenamed("rank", "this"), ["this", "next"]), 2 * lines
-        # a prefix of `need` lines is covered by its first and its last `lines` lines
-        tail = ranks.select(*_KEY, F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
-        due = ranks.filter(F.col("need").between(lines, 2 * lines - 1)).withColumn("tail_at", F.col("at") + F.col("need") - lines)
-        copies = copies.union(_copies(cut_lineage(due.join(tail, [*_KEY, "tail_at"])), ["need", "rank", "tail"]))
+        # a run of `size` lines is covered by its first and its last `lines` lines
+        tail = ranks.select(*_KEY, F.col("at").alias("tail_at"), F.col("rank").alias("tail"), "last")
+        sizes = F.sequence(F.greatest("need", F.lit(lines)), F.least("most", F.lit(2 * lines - 1)))
+        due = ranks.filter((F.col("need") < 2 * lines) & (F.col("most") >= lines)).select(*_KEY, "line", "at", "rank", F.explode(sizes).alias("size"))
+        due = due.withColumn("tail_at", F.col("at") + F.col("size") - lines)
+        copies = copies.union(_copies(cut_lineage(due.join(tail, [*_KEY, "tail_at"])), ["size", "rank", "tail"]))
     in_order = Window.partitionBy(*_KEY).orderBy("a", "b")
     before = F.max("b").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = copies.distinct().withColumn("new", F.coalesce(F.col("a") > before + 1, F.lit(True)).cast("int"))

@@ -126,11 +126,10 @@ def brute_lines(docs, least=50):
         lines = [(i, x.strip()) for i, x in enumerate((text or "").split("\n")) if x.strip()]
         for a in range(len(lines)):
             for b in range(a, len(lines)):
-                if sum(len(x.split()) for _, x in lines[a : b + 1]) >= least:
+                if sum(len(x.split()) for _, x in lines[a : b + 1]) >= least:  # every run, so the longest ones too
                     key = tuple(x for _, x in lines[a : b + 1])
                     windows.append((key, doc_id, lines[a][0], lines[b][0]))
                     first.setdefault(key, (doc_id, lines[a][0], lines[b][0]))
-                    break
     gone = {d: set() for d, _ in docs}
     for key, doc_id, a, b in windows:
         f = first[key]
@@ -148,6 +147,13 @@ def test_repeated_runs_match_brute_force(spark):
     assert got == brute_lines(docs)
 
 
+def test_repeated_runs_go_to_their_last_line(spark):
+    run = "\n".join([sentence(0, 60), sentence(60, 15), "", sentence(80, 60), "", sentence(150, 3), sentence(160, 3)])
+    docs = [(1, run + "\nw1"), (2, "w2\n" + run + "\nw3"), (3, sentence(60, 15))]
+    got = {r.doc_id: r.text for r in line_runs.deduplicated(table(spark, docs)).collect()}
+    assert got == {1: docs[0][1], 2: "w2\nw3", 3: docs[2][1]} == brute_lines(docs)
+
+
 def test_emptied_documents_go_and_lengths_follow(spark):
     docs = table(spark, [(1, sentence(0, 60), 0, "x"), (2, sentence(0, 60), 0, "x"), (3, "w9\n" + sentence(0, 60), 0, "x"), (4, "", 0, "x"), (5, None, 0, None)],
                  "doc_id bigint, text string, n_chars bigint, sign string")
