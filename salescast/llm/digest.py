@@ -2,15 +2,17 @@
 
 Every 64-byte window of a text has an entropy. Windows are ranked by how rare their entropy is in the corpus, and those
 that are the rarest of their surroundings again and again become features. Features go into a chain of Bloom filters of
-2048 bits, a new one starting when the last is full. Two fingerprints are as alike as their filters overlap beyond what
-chance would give.
+2048 bits, a new one starting when the last is full. Short texts have a second chain, of all their 16-byte windows, which
+tells them apart more finely. Two fingerprints are as alike as their filters of the same kind overlap beyond what chance
+would give.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from salescast.llm.common import prepare_workers
 
 WINDOW = 64
-#: Texts of fewer bytes have too few such windows to choose from; all their windows of 16 bytes are features.
+#: Texts of fewer bytes have few such windows to choose from; all their windows of 16 bytes are features as well.
 SHORT_TEXT, SHORT_WINDOW = 512, 16
 #: A window is a feature when it is the rarest in at least this many of the 64 runs of windows that hold it.
 POPULARITY = 16
@@ -37,6 +39,16 @@ _LOGS = np.round(np.arange(WINDOW + 2) * np.log2(np.maximum(np.arange(WINDOW + 2
 _FULL = int(_LOGS[WINDOW])
 
 
+class Fingerprint(NamedTuple):
+    """Chained Bloom filters, one row of 256 bytes each: of selected 64-byte windows, and of all 16-byte windows.
+
+    Every text but the empty one has the first kind, short texts have both.
+    """
+
+    wide: np.ndarray
+    narrow: np.ndarray
+
+
 def window_levels(data: bytes) -> np.ndarray:
     """Entropy class, 0 to 255, of every 64-byte window; none for shorter data.
 
@@ -66,9 +78,11 @@ def window_levels(data: bytes) -> np.ndarray:
 
 
 def features(data: bytes, ranks: np.ndarray, levels: np.ndarray | None = None) -> np.ndarray:
-    """Starts of the selected windows of data that is not short."""
+    """Starts of the selected windows; none where no window is the rarest often enough."""
     levels = window_levels(data) if levels is None else levels
     n = len(levels)
+    if n < WINDOW:
+        return np.zeros(0, np.int64)
     chosen = []
     for start in range(0, n, STEP_BYTES):  # every run that reaches into this step
         lo, hi = max(0, start - WINDOW + 1), min(n, start + STEP_BYTES + WINDOW - 1)
@@ -81,13 +95,8 @@ def features(data: bytes, ranks: np.ndarray, levels: np.ndarray | None = None) -
     return np.concatenate(chosen)
 
 
-def filters(data: bytes, ranks: np.ndarray) -> np.ndarray:
-    """Chained Bloom filters, one row of 256 bytes each; no rows for empty data."""
-    if not data:
-        return np.zeros((0, BITS // 8), np.uint8)
-    short = len(data) < SHORT_TEXT
-    size = SHORT_WINDOW if short else WINDOW
-    starts = range(max(1, len(data) - size + 1)) if short else features(data, ranks).tolist()
+def _chain(data: bytes, starts: Iterable[int], size: int) -> np.ndarray:
+    """Filters that hold the windows of ``size`` bytes at the given places."""
     hashes = np.array([xxhash.xxh3_64_intdigest(data[s : s + size]) for s in starts], np.uint64)
     _, first = np.unique(hashes, return_index=True)  # a repeated window is inserted once
     hashes = hashes[np.sort(first)]
@@ -98,7 +107,21 @@ def filters(data: bytes, ranks: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1)
 
 
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
+def fingerprint(data: bytes, ranks: np.ndarray) -> Fingerprint:
+    """Fingerprint of a text; without rows for empty data."""
+    every = lambda size: range(max(1, len(data) - size + 1) if data else 0)
+    chosen = features(data, ranks).tolist()
+    if not chosen and len(data) < SHORT_TEXT:
+        chosen = every(WINDOW)
+    return Fingerprint(_chain(data, chosen, WINDOW), _chain(data, every(SHORT_WINDOW) if len(data) < SHORT_TEXT else (), SHORT_WINDOW))
+
+
+def likeness(one: Fingerprint, other: Fingerprint) -> float:
+    """How alike two texts are, by the finest kind of windows that both fingerprints hold."""
+    return overlap(one.narrow, other.narrow) if len(one.narrow) and len(other.narrow) else overlap(one.wide, other.wide)
+
+
+def overlap(one: np.ndarray, other: np.ndarray) -> float:
     """Mean over the shorter chain of each filter's best overlap, from 0 (as chance has it) to 1.
 
     The overlap is measured against the smaller filter, so a part of a text is as like it as the text itself.
@@ -119,8 +142,9 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return float(np.mean(best))
 
 
-def as_text(chain: np.ndarray) -> str:
-    return base64.b64encode(chain.tobytes()).decode()
+def as_text(print_: Fingerprint) -> str:
+    """The chains in Base64, the second one after a colon; empty for an empty text."""
+    return ":".join(base64.b64encode(chain.tobytes()).decode() for chain in print_ if len(chain))
 
 
 def rarity_ranks(docs: DataFrame) -> np.ndarray:
@@ -197,11 +221,11 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     ])
 
     def compare(row: tuple, following: tuple) -> tuple:
-        (doc_id, text, chain), (_, next_text, next_chain) = row, following
+        (doc_id, text, own), (_, next_text, next_print) = row, following
         edited = edit(text, next_text).encode("utf-8", "replace")
-        edited_chain = filters(edited, ranks)
-        return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), as_text(chain), as_text(edited_chain),
-                likeness(chain, edited_chain), likeness(chain, next_chain))
+        edited_print = fingerprint(edited, ranks)
+        return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), as_text(own), as_text(edited_print),
+                likeness(own, edited_print), likeness(own, next_print))
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([dict(zip(fields.names, r)) for r in rows], schema=fields)
@@ -212,7 +236,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             done = []
             for at, guest, doc_id, text in zip(*(batch.column(i) for i in range(4))):
                 text = text.as_py() or ""
-                row = (doc_id.as_py(), text, filters(text.encode("utf-8", "replace"), ranks))
+                row = (doc_id.as_py(), text, fingerprint(text.encode("utf-8", "replace"), ranks))
                 if at.as_py() != group:
                     done += [compare(before, first)] if before else []
                     group, first, before = at.as_py(), row, None
