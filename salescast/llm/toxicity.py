@@ -1,13 +1,15 @@
 """Toxicity by the nearest labelled examples.
 
-Terms that mark toxic examples are chosen on a bounded labelled sample and weighted by TF-IDF, with document
-frequencies counted over the whole corpus. The examples lie in an inverted index whose blocks keep each term's largest
+All terms that mark toxic examples beyond chance are found on a bounded labelled sample and weighted by TF-IDF, with
+document frequencies counted over the whole corpus. Terms that toxic and other texts share are left out: in long texts
+they outweigh a slur, so that the nearest examples would share the subject and not the tone. The examples lie in an inverted index whose blocks keep each term's largest
 weight: a block is opened only while the bound that follows from these weights reaches the neighbours found so far, so
 the cosines and the neighbours are exact. Neighbours vote with a weight that falls with their distance.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,11 +22,11 @@ from pyspark.sql import functions as F
 
 from salescast.llm.common import bucket_of, cut_lineage, prepare_workers, sampled, words_of
 
-#: Labelled examples of each label that a fit reads, and the most terms that it keeps.
-EXAMPLES, TERMS = 5_000, 500
-#: A term marks toxic text when its share there is this many times its share elsewhere, this many standard errors apart,
-#: and at least this part of the distance that the most telling term has.
-LIFT, DEVIATIONS, OF_BEST = 3.0, 5.0, 0.25
+#: Labelled examples of each label that a fit reads.
+EXAMPLES = 5_000
+#: A term marks toxic text when its share there is this many times its share elsewhere, and when chance
+#: would hardly bring as many toxic examples to any of all the terms.
+LIFT, BY_CHANCE = 3.0, 0.01
 NEIGHBOURS, BLOCK = 15, 64
 TOXIC_SCORE = 0.5
 
@@ -46,7 +48,7 @@ def _example_terms(text: bytes | None) -> dict:
     return {"terms": list(set(terms_of(text))), "origin": min(map(xxhash.xxh3_64_hexdigest, runs))}
 
 
-def telling_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
+def telling_terms(examples: DataFrame) -> list[str]:
     """Terms of (text, toxic) examples that mark toxic ones, most telling first; copies of an example count once."""
     prepare_workers(examples)
 
@@ -66,11 +68,12 @@ def telling_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
         once.select("toxic", F.explode("terms").alias("term")).groupBy("term")
         .agg((F.sum("toxic") / size[1]).alias("toxic"), (F.sum(1 - F.col("toxic")) / size[0]).alias("clean"), F.count("*").alias("n"))
     )
-    both = F.col("n") / (size[0] + size[1])
-    apart = (F.col("toxic") - F.col("clean")) / F.sqrt(both * (1 - both) * (1 / size[0] + 1 / size[1]) + 1e-12)
-    marked = held.filter((F.col("toxic") > LIFT * F.col("clean")) & (apart > DEVIATIONS))
-    found = marked.select("term", apart.alias("apart")).orderBy(F.desc("apart"), "term").limit(most).collect()
-    return [r.term for r in found if r.apart >= OF_BEST * found[0].apart]
+    held = cut_lineage(held)
+    usual, own = size[1] / (size[0] + size[1]), F.col("toxic") * size[1] / F.col("n")
+    # Chernoff's bound: the logarithm of the chance that this share of a term's examples is toxic, with the sign turned
+    apart = F.col("n") * (own * F.log(own / usual) + F.when(own < 1, (1 - own) * F.log((1 - own) / (1 - usual))).otherwise(0.0))
+    marked = held.filter((F.col("toxic") > LIFT * F.col("clean")) & (apart > math.log(max(1, held.count()) / BY_CHANCE)))
+    return [r.term for r in marked.orderBy(F.desc(apart), "term").select("term").collect()]
 
 
 def with_term_counts(docs: DataFrame, terms: list[str], name: str, text: str = "text") -> DataFrame:
@@ -86,6 +89,26 @@ def with_term_counts(docs: DataFrame, terms: list[str], name: str, text: str = "
     return docs.withColumn(name, F.arrow_udf(count, "array<struct<term:int,n:int>>").asNondeterministic()(F.col(f"`{text}`").cast("binary")))
 
 
+class Postings:
+    """Weights by term and place, of which only those above 0 are kept; parts are read as dense arrays."""
+
+    def __init__(self, terms: np.ndarray, places: np.ndarray, weights: np.ndarray, size: int):
+        keys = terms * size + places
+        order = np.argsort(keys)
+        self.keys, self.weights, self.size = keys[order], weights[order], size
+
+    def __getitem__(self, part: list[int] | tuple[list[int], slice]) -> np.ndarray:
+        """Rows of the given terms, whole or for a range of places."""
+        terms, places = part if isinstance(part, tuple) else (part, slice(0, self.size))
+        begin = np.asarray(terms, np.int64) * self.size
+        first, end = np.searchsorted(self.keys, begin + places.start), np.searchsorted(self.keys, begin + places.stop)
+        row = np.repeat(np.arange(len(begin)), end - first)
+        at = np.arange(len(row)) + (first - np.cumsum(end - first) + (end - first))[row]
+        out = np.zeros((len(begin), places.stop - places.start))
+        out[row, self.keys[at] - begin[row] - places.start] = self.weights[at]
+        return out
+
+
 class ExampleIndex:
     """Block-max inverted index over the TF-IDF vectors of labelled examples.
 
@@ -104,11 +127,13 @@ class ExampleIndex:
         rows = sorted((e for e in examples if e[3]), key=lambda e: (e[3], e[0]))
         self.ids, self.toxic, self.weight = (np.array([e[i] for e in rows]) for i in range(3))
         blocks = -(-len(rows) // BLOCK)
-        self.postings = np.zeros((len(rarity), blocks * BLOCK))
-        for i, row in enumerate(rows):
-            terms, weights = self.vector(row[3])
-            self.postings[terms, i] = weights
-        self.largest = self.postings.reshape(len(rarity), blocks, BLOCK).max(axis=2)
+        vectors = [self.vector(row[3]) for row in rows]
+        terms = np.array([t for own, _ in vectors for t in own], np.int64)
+        places = np.repeat(np.arange(len(rows)), [len(own) for own, _ in vectors])
+        weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
+        self.postings = Postings(terms, places, weights, blocks * BLOCK)
+        self.largest = np.zeros((len(rarity), blocks))
+        np.maximum.at(self.largest, (terms, places // BLOCK), weights)
         self.score = lru_cache(100_000)(self._score)
 
     def vector(self, counts) -> tuple[list[int], np.ndarray]:
