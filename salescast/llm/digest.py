@@ -111,7 +111,7 @@ def fingerprint(data: bytes, ranks: np.ndarray) -> Fingerprint:
     """Fingerprint of a text; without rows for empty data."""
     every = lambda size: range(max(1, len(data) - size + 1) if data else 0)
     chosen = features(data, ranks).tolist()
-    if not chosen and len(data) < SHORT_TEXT:
+    if not chosen:  # a very short text, or one that repeats a short pattern: none of its few distinct windows stands out
         chosen = every(WINDOW)
     return Fingerprint(_chain(data, chosen, WINDOW), _chain(data, every(SHORT_WINDOW) if len(data) < SHORT_TEXT else (), SHORT_WINDOW))
 
