@@ -3,8 +3,10 @@
 A page is cut into blocks of text, each with the path of open tags that leads to it. Text, punctuation and link text are
 summed for each path, not for each block, so that a short paragraph shares the weight of the long ones beside it. The
 ratios of a path are smoothed with those of its neighbours on the page, fused by multiplication, and compared with the
-page's mean; paths above it are content. Paths that lead through an element made for something else (menus, notices,
-forms, comments and the like) carry no weight at all.
+page's mean. Paths above it are content, and the smallest element around nearly all of their text is the content region,
+of which short blocks such as table cells are kept too; article and main elements are such regions by their meaning.
+Paths that lead through an element made for something else (menus, notices, forms, comments and the like) carry no
+weight at all.
 """
 
 from __future__ import annotations
@@ -55,13 +57,19 @@ _POINTS = re.compile(r"[.,;:!?…。，、？！]")
 
 #: Share of a path's own weight beside its neighbours', and the part of the page's mean weight that content reaches.
 OWN_SHARE, LEAST_OF_MEAN = 0.8, 0.1
+#: Share of the text on content paths that lies in the content region.
+REGION_SHARE = 0.9
 
 
 @dataclass
 class Block:
-    """Text between two block boundaries; ``aside`` when an element around it is not for articles."""
+    """Text between two block boundaries; ``aside`` when an element around it is not for articles.
+
+    ``places`` tells the elements of the path apart from others with the same tag: where on the page their content begins.
+    """
 
     path: tuple[str, ...]
+    places: tuple[int, ...]
     text: str
     linked: int
     aside: bool
@@ -72,6 +80,7 @@ def blocks(page: str) -> list[Block]:
     """Blocks with text, in page order."""
     found: list[Block] = []
     open_: list[tuple[str, bool]] = []  # tag, aside
+    begun: list[int] = []  # where the content of each open element begins
     parts: list[str] = []
     at = linked = 0
 
@@ -80,7 +89,8 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             tags = tuple(t for t, _ in open_ if t not in INLINE)
-            found.append(Block(tags, text, linked, bool(open_) and open_[-1][1], "article" in tags or "main" in tags))
+            places = tuple(p for (t, _), p in zip(open_, begun) if t not in INLINE)
+            found.append(Block(tags, places, text, linked, bool(open_) and open_[-1][1], "article" in tags or "main" in tags))
         parts.clear()
         linked = 0
 
@@ -93,7 +103,7 @@ def blocks(page: str) -> list[Block]:
     def close(index: int) -> None:
         if any(t not in INLINE for t, _ in open_[index:]):
             end_block()
-        del open_[index:]
+        del open_[index:], begun[index:]
 
     while mark := _MARK.search(page, at):
         if mark.start() > at:
@@ -130,13 +140,17 @@ def blocks(page: str) -> list[Block]:
         names = " ".join(_NAMED.findall(more)).lower().replace("_", "-")
         aside = tag in ASIDE or bool(tag not in ("html", "body", "main", "article") and ASIDE_WORDS.search(names)) or bool(_HIDDEN.search(more))
         open_.append((tag, aside or bool(open_) and open_[-1][1]))
+        begun.append(at)
     add(page[at:])
     end_block()
     return found
 
 
 def content(found: list[Block]) -> list[Block]:
-    """The blocks whose tag path carries the page's text. Where an article element has text, only its blocks compete."""
+    """The blocks whose tag path carries the page's text, and all others of the same region but those of link-only paths.
+
+    Where an article element has text, it is the region and only its blocks compete.
+    """
     rest = [b for b in found if not b.aside]
     rest = [b for b in rest if b.article] or rest
     if not rest:
@@ -154,8 +168,14 @@ def content(found: list[Block]) -> list[Block]:
         smooth[p] = OWN_SHARE * weight[p] + (1 - OWN_SHARE) * (sum(near) / len(near) if near else weight[p])
     total = sum(sums[p][1] for p in paths)
     least = LEAST_OF_MEAN * sum(smooth[p] * sums[p][1] for p in paths) / total
-    inside = lambda p: "article" in p or "main" in p
-    return [b for b in rest if smooth[b.path] >= least or inside(b.path) and sums[b.path][3] < sums[b.path][1]]
+    held: dict[int, int] = {}
+    for b in rest:
+        if smooth[b.path] >= least:
+            for p in (0, *b.places[:-1]):  # 0 is the page itself
+                held[p] = held.get(p, 0) + len(b.text)
+    region = 0 if rest[0].article else max((p for p, n in held.items() if n >= REGION_SHARE * held[0]), default=0)
+    inside = lambda b: (not region or region in b.places) and sums[b.path][3] < sums[b.path][1]
+    return [b for b in rest if smooth[b.path] >= least or inside(b)]
 
 
 def main_text(page: str | None) -> str:
