@@ -30,6 +30,8 @@ FEATURE_COLUMNS = (
     "is_weekend", "month_sin", "month_cos", "lag_1", "lag_7", "lag_30",
     "rolling_mean_7", "rolling_mean_30", "rolling_std_7", "trend",
 )
+# Features that do not contain the day's own sales.
+KNOWN_BEFORE = ("dayofweek", "month_sin", "month_cos", "lag_1", "lag_7", "lag_30", "trend")
 LAGS = (1, 7, 30)
 MEAN_WINDOWS = (7, 30)
 STD_WINDOW = 7

@@ -68,6 +68,16 @@ def fit_cached(c: Candidate, train: DataFrame, digest: tuple, cols: Sequence[str
     return _FITS[key]
 
 
+def checked_features(cols: Sequence[str]) -> tuple[str, ...]:
+    """The list of features, if it has any and each is known and stands there once."""
+    unknown = [c for c in cols if c not in FEATURE_COLUMNS]
+    repeated = sorted({c for c in cols if list(cols).count(c) > 1})
+    if not cols or unknown or repeated:
+        raise ValueError(f"no features to train on; known are {', '.join(FEATURE_COLUMNS)}" if not cols else
+                         f"unknown features: {unknown}" if unknown else f"repeated features: {repeated}")
+    return tuple(cols)
+
+
 @dataclass
 class Evaluation:
     labelled: DataFrame      # feature rows with split, features vector and label
@@ -87,7 +97,7 @@ def evaluate(features: DataFrame, registry: Sequence[Candidate], preset: Preset,
 
     ``cols`` chooses the features that the models read, in order.
     """
-    keys = tuple(keys)
+    keys, cols = tuple(keys), checked_features(cols)
     labelled = stable(with_vector(apply_split(features, preset.holdout, keys), cols))
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")

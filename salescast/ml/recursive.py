@@ -106,17 +106,20 @@ def next_step_features(state: DataFrame, keys: Sequence[str] = (), mode: str = "
 
 def linear_rollout(state: DataFrame, params: dict, keys: Sequence[str] = (), horizon: int = HORIZON,
                    mode: str = "inclusive", cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Recursive forecast of a linear model as one JVM-side fold per series."""
+    """Recursive forecast of a linear model as one JVM-side fold per series.
+
+    Coefficients and intercept are numbers, or columns of ``state`` where each series has its own.
+    """
     if horizon < 1:
         raise ValueError("the horizon must be at least one day")
-    coef = [float(c) for c in params["coef"]]
-    intercept = float(params["intercept"])
+    coef = [c if isinstance(c, Column) else F.lit(float(c)) for c in params["coef"]]
+    intercept = params["intercept"] if isinstance(params["intercept"], Column) else F.lit(float(params["intercept"]))
 
     def step(acc: Column, i: Column) -> Column:
         feats = step_features(acc["h"], acc["n"], F.date_add(F.col("last_date"), i), mode)
-        pred = F.lit(intercept)
+        pred = intercept
         for name, b in zip(cols, coef):
-            pred = pred + F.lit(b) * feats[name].cast("double")
+            pred = pred + b * feats[name].cast("double")
         kept = F.when(pred < 0, F.lit(0.0)).otherwise(pred)
         return F.struct(
             F.slice(F.concat(acc["h"], F.array(kept)), -TAIL, TAIL).alias("h"),

@@ -13,6 +13,8 @@ line that is repeated many times never lands as one hot group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +40,13 @@ def coerce_numeric(lines: DataFrame) -> DataFrame:
     return lines.select("row_id", *[parse_number(c).alias(c) for c in NUMBER_COLUMNS])
 
 
-def typed_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+def typed_lines(lines: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """All clean columns with dates and numbers parsed, nothing dropped.
 
-    Arrival time (``ingested_at``) and any other extra column are left out.
+    Arrival time (``ingested_at``) and any other extra column are left out
+    unless ``keep`` names them.
     """
-    cols = []
+    cols = [F.col(c) for c in keep]
     for c in CLEAN_COLUMNS:
         if c in DATE_COLUMNS:
             cols.append(_date(c, strict).alias(c))
@@ -54,12 +57,12 @@ def typed_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     return lines.select(*cols)
 
 
-def drop_missing(lines: DataFrame, strict: bool = False) -> DataFrame:
+def drop_missing(lines: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Typed lines that have an order date and all four numbers.
 
     A missing ship date keeps the line. Repeated lines stay repeated.
     """
-    typed = typed_lines(lines, strict)
+    typed = typed_lines(lines, strict, keep)
     return typed.where(F.col("order_date").isNotNull()).na.drop(subset=list(NUMBER_COLUMNS))
 
 

@@ -26,13 +26,17 @@ def used(actual: str = "actual", prediction: str = "prediction") -> Column:
     return _present(F.col(actual)) & _present(F.col(prediction))
 
 
-def _exact_sum(x: Column, scale: int) -> Column:
+def exact_sum(x: Column) -> Column:
     """Sum that does not depend on the order of the rows: each value is taken as a decimal.
 
-    Values too large for that (or infinite) turn the whole sum into one of doubles, so no row is lost.
+    Small sums are taken with 30 decimals, larger ones with ten. Values too large for that (or infinite), or so small that
+    nothing is left of them, turn the whole sum into one of doubles, so no row is lost.
     """
-    exact = x.try_cast(f"decimal(38,{scale})")
-    return F.coalesce(F.when(F.count(exact) == F.count(x), F.try_sum(exact).cast("double")), F.sum(x))
+    def decimal(value: Column, scale: int) -> Column:
+        exact = value.try_cast(f"decimal(38,{scale})")
+        return F.nullif(F.when(F.count(exact) == F.count(x), F.try_sum(exact).cast("double")), F.lit(0.0))
+
+    return F.coalesce(decimal(x * F.lit(1e12), 18) / F.lit(1e12), decimal(x, 10), F.sum(x))
 
 
 def metric_columns(actual: str = "actual", prediction: str = "prediction") -> dict[str, Column]:
@@ -41,21 +45,21 @@ def metric_columns(actual: str = "actual", prediction: str = "prediction") -> di
     ok = used(actual, prediction)
     err = F.when(ok, a - p)
     n = F.count(err)
-    sse = _exact_sum(err * err, 10)
+    sse = exact_sum(err * err)
     relative = F.when(ok & (a != 0), F.abs(a - p) / F.abs(a))
     # Total sum of squares from the population variance, which rounding keeps from being 0 for constant actuals.
     kept = F.when(ok, a)
     sst = F.when(F.min(kept) == F.max(kept), F.lit(0.0)).otherwise(F.var_pop(kept) * n)
     r2 = (
         F.when(n < 2, F.lit(None).cast("double"))
-        .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(sst == 0, F.when(F.max(F.abs(err)) == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - sse / sst)
     )
     return {
         "n_rows": n,
-        "mae": _exact_sum(F.abs(err), 10) / F.nullif(n, F.lit(0)),
+        "mae": exact_sum(F.abs(err)) / F.nullif(n, F.lit(0)),
         "rmse": F.sqrt(sse / F.nullif(n, F.lit(0))),
-        "mape": F.lit(100.0) * _exact_sum(relative, 16) / F.nullif(F.count(relative), F.lit(0)),
+        "mape": F.lit(100.0) * exact_sum(relative) / F.nullif(F.count(relative), F.lit(0)),
         "zero_actuals": F.count(F.when(ok & (a == 0), F.lit(1))),
         "r2": r2,
     }
