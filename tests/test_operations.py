@@ -1,15 +1,19 @@
 """Jobs around sales data and published forecasts: against SQL, and against figures worked out by hand."""
 
+import csv
 import datetime as dt
+import io
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.config import CLEAN_COLUMNS
 from salescast.operators import cleaning, insights, metrics, monitoring, repairs
 from salescast.plans import operations as op
 from salescast.plans import operations_sql as q
 from salescast.plans import sales
+from salescast.sources.csv_files import MISSING_TEXTS
 
 from .sqlcheck import duck, same_rows
 
@@ -124,3 +128,15 @@ def test_errors_of_any_size_count(spark, errors, rmse):
     rows = [(1, "s", "m", 0.0, e) for e in errors]
     got = metrics.metric_table(spark.createDataFrame(rows, "run_id int, series string, model string, actual double, prediction double"), ("rmse", "r2")).first()
     assert got.rmse == pytest.approx(rmse) and got.r2 == 0.0
+
+
+def test_csv_records_are_read_as_written(spark, sf0001):
+    got = sorted((tuple(r) for r in op.csv_scan(spark, sf0001).collect()), key=repr)
+    want = []
+    for drop in op.csv_drops(spark, sf0001).collect():
+        header, *records = [r for r in csv.reader(io.StringIO(bytes(drop.content).decode("latin-1"), newline="")) if r]
+        names = [h.strip().lower().replace(" ", "_").replace("-", "_") for h in header]
+        for r in records:
+            fields = {n: None if v in MISSING_TEXTS else v for n, v in zip(names, r)}
+            want.append((drop.drop_id, *[fields.get(c) for c in CLEAN_COLUMNS if c != "order_id"]))
+    assert got == sorted(want, key=repr)
