@@ -3,18 +3,20 @@
 A page is cut into blocks of text, each with the path of open tags that leads to it. Text, punctuation and link text are
 summed for each path, not for each block, so that a short paragraph shares the weight of the long ones beside it. The
 ratios of a path are smoothed with those of its neighbours on the page, fused by multiplication, and compared with the
-page's mean. Paths above it are content, and the smallest element around nearly all of their text is the content region,
-of which short blocks such as table cells are kept too; article and main elements are such regions by their meaning.
-Paths that lead through an element made for something else (menus, notices, forms, comments and the like) carry no
-weight at all.
+page's mean. Paths above a part of it are content. The content region is the article or main element around most of their
+text, or else the smallest element around nearly all of it; short blocks in it, such as table cells, are kept too.
+
+Elements made for something else (menus, forms, comments and the like) carry no weight at all. Where only a word such as
+"related" speaks for that, the ratios decide. Time grows with the length of the page, however its tags are nested.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,12 +38,20 @@ ASIDE = {
     "aside", "audio", "button", "canvas", "datalist", "dialog", "fieldset", "footer", "form", "head", "header", "menu", "nav",
     "noscript", "object", "select", "svg", "template", "video",
 }
-#: Words in a class, id or role that mark such elements whatever their tag.
-ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(?:ads?|advert\w*|alert|banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|cookies?|disqus"
-    r"|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pager|pagination|popup|promo\w*"
-    r"|recommended|related|replies|reply|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+#: Words in a class, id or role that mark such elements whatever their tag, and words that do so only if the ratios agree.
+ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs captcha comment comments complementary consent "
+    "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter overlay pager "
+    "pagination popup replies sharing sidebar skip social sponsor sponsored sponsors subscribe toolbar widget widgets".split()
+)
+DOUBTFUL_WORDS = set("alert notice notices promo promotion recommended related reply respond search share".split())
+#: Words that may stand beside them in one name: "site-header" is a header, "market-share" is no share button.
+LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box button buttons column container content fixed form global group holder icon "
+    "icons inner item items left link links list main message mobile module outer page panel post posts primary reader region right "
+    "row secondary section site slot sticky stories text thread top unit user wp wrap wrapper".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An opening tag closes these when they are open: (tags, the elements beyond which nothing is closed).
 _BLOCKS = "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul"
 CLOSES = {tag: {"p"} for tag in _BLOCKS.split()} | {
@@ -50,141 +60,208 @@ CLOSES = {tag: {"p"} for tag in _BLOCKS.split()} | {
 }
 SCOPE = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "html", "aside", "nav", "form", "footer", "header", "select", "blockquote"}
 
-_MARK = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)""", re.S)
+_MARK = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?/][^>]*(?:>|\Z)", re.S)
+#: The rest of a tag. A quotation mark opens a value only after an equals sign.
+_MORE = re.compile(r"""((?:[^>=]++|=(?:\s*(?:"[^"]*"|'[^']*'))?)*+)>""")
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _POINTS = re.compile(r"[.,;:!?…。，、？！]")
 
 #: Share of a path's own weight beside its neighbours', and the part of the page's mean weight that content reaches.
 OWN_SHARE, LEAST_OF_MEAN = 0.8, 0.1
-#: Share of the text on content paths that lies in the content region.
-REGION_SHARE = 0.9
+#: Share of the text on content paths that lies in the content region, and in an article or main element that is one.
+REGION_SHARE, ARTICLE_SHARE = 0.9, 0.5
 
 
-@dataclass
-class Block:
-    """Text between two block boundaries; ``aside`` when an element around it is not for articles.
+@dataclass(slots=True)
+class Element:
+    """An element with its place in the tree. ``path`` numbers the tag path; elements on equal paths share it."""
 
-    ``places`` tells the elements of the path apart from others with the same tag: where on the page their content begins.
-    """
+    tag: str
+    parent: int
+    path: int
+    aside: bool
+    doubtful: bool
 
-    path: tuple[str, ...]
-    places: tuple[int, ...]
+
+@dataclass(slots=True)
+class Block:
+    """Text between two block boundaries, and how much of it stands in links."""
+
+    element: int
     text: str
     linked: int
-    aside: bool
-    article: bool
-
-
-def blocks(page: str) -> list[Block]:
-    """Blocks with text, in page order."""
-    found: list[Block] = []
-    open_: list[tuple[str, bool]] = []  # tag, aside
-    begun: list[int] = []  # where the content of each open element begins
-    parts: list[str] = []
-    at = linked = 0
-
-    def end_block() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            tags = tuple(t for t, _ in open_ if t not in INLINE)
-            places = tuple(p for (t, _), p in zip(open_, begun) if t not in INLINE)
-            found.append(Block(tags, places, text, linked, bool(open_) and open_[-1][1], "article" in tags or "main" in tags))
-        parts.clear()
-        linked = 0
-
-    def add(text: str) -> None:
-        nonlocal linked
-        parts.append(text)
-        if any(t == "a" for t, _ in open_):
-            linked += len(text)
-
-    def close(index: int) -> None:
-        if any(t not in INLINE for t, _ in open_[index:]):
-            end_block()
-        del open_[index:], begun[index:]
 
+
+def purpose(tag: str, more: str) -> tuple[bool, bool]:
+    """Whether an element is surely, or perhaps, not part of an article."""
+    if tag in ASIDE or _HIDDEN.search(more):
+        return True, False
+    doubtful = False
+    if tag not in HEADINGS and tag not in ("html", "body", "main", "article"):
+        for name in " ".join(v.strip("\"'") for v in _NAMED.findall(more)).split():
+            words = {w.lower() for w in _WORD.findall(name) if len(w) > 1}
+            if words <= ASIDE_WORDS | DOUBTFUL_WORDS | LAYOUT_WORDS:
+                if words & ASIDE_WORDS:
+                    return True, False
+                doubtful = doubtful or bool(words & DOUBTFUL_WORDS)
+    return False, doubtful
+
+
+@dataclass
+class Page:
+    """A page's elements, each after its parent, and its blocks with text in order."""
+
+    elements: list[Element] = field(default_factory=lambda: [Element("", -1, 0, False, False)])
+    blocks: list[Block] = field(default_factory=list)
+
+
+class _Reader:
+    """The open elements while a page is read. Inline elements are not kept, but for the link that is open."""
+
+    def __init__(self) -> None:
+        self.page = Page()
+        self.open = [0]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of open elements by tag, in ``open``
+        self.scopes: list[dict[str, int]] = [{}]  # for each open scope the place of the first element of a tag
+        self.paths: dict[tuple[int, str, bool], int] = {}
+        self.parts: list[str] = []
+        self.linked, self.link = 0, 0  # characters in links; number of elements open around the link, if any
+
+    def add(self, text: str) -> None:
+        self.parts.append(text)
+        if self.link:
+            self.linked += len(text)
+
+    def end_block(self) -> None:
+        if text := " ".join(html.unescape("".join(self.parts)).split()):
+            self.page.blocks.append(Block(self.open[-1], text, self.linked))
+        self.parts.clear()
+        self.linked = 0
+
+    def begin(self, tag: str, more: str) -> None:
+        self.end_block()
+        if closed := [self.scopes[-1][t] for t in CLOSES.get(tag, ()) if t in self.scopes[-1]]:
+            self.close(min(closed))
+        if tag in VOID:
+            return
+        parent = self.page.elements[self.open[-1]]
+        aside, doubtful = purpose(tag, more)
+        aside, doubtful = aside or parent.aside, doubtful or parent.doubtful
+        path = self.paths.setdefault((parent.path, tag, doubtful), len(self.paths) + 1)
+        self.scopes[-1].setdefault(tag, len(self.open))
+        self.places[tag].append(len(self.open))
+        self.page.elements.append(Element(tag, self.open[-1], path, aside, doubtful))
+        self.open.append(len(self.page.elements) - 1)
+        if tag in SCOPE:
+            self.scopes.append({})
+
+    def close(self, place: int) -> None:
+        """Close the element at this place among the open ones, and all inside it."""
+        self.end_block()
+        while len(self.open) > place:
+            tag = self.page.elements[self.open.pop()].tag
+            self.places[tag].pop()
+            if tag in SCOPE:
+                self.scopes.pop()
+            if self.scopes[-1].get(tag) == len(self.open):
+                del self.scopes[-1][tag]
+        if self.link > place:
+            self.link = 0
+
+    def end(self, tag: str) -> None:
+        if tag == "a":
+            self.link = 0
+        elif self.places[tag]:
+            self.close(self.places[tag][-1])
+
+
+def read(page: str) -> Page:
+    """Elements and blocks of a page. An unfinished tag at its end is dropped, as browsers do."""
+    reader, at = _Reader(), 0
     while mark := _MARK.search(page, at):
-        if mark.start() > at:
-            add(page[at : mark.start()])
-        at = mark.end()
-        ending, tag, more = mark.group(1), (mark.group(2) or "").lower(), mark.group(3) or ""
+        reader.add(page[at : mark.start()])
+        at, tag = mark.end(), (mark[2] or "").lower()
         if not tag:
             continue
-        if ending:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == tag:
-                    close(i)
-                    break
-                if tag in INLINE and open_[i][0] not in INLINE:
-                    break  # it was opened outside this block, or never
-            continue
-        if tag == "br":
-            parts.append(" ")
-            continue
-        if tag in RAW:
+        more = _MORE.match(page, at)
+        if not more:
+            at = len(page)
+            break
+        at = more.end()
+        if mark[1]:
+            reader.end(tag)
+        elif tag == "br":
+            reader.add(" ")
+        elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-            continue
-        if tag not in INLINE:
-            end_block()
-            closes = CLOSES.get(tag, ())
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] in closes:
-                    close(i)
-                elif open_[i][0] in SCOPE:
-                    break
-        if tag in VOID:
-            continue
-        names = " ".join(_NAMED.findall(more)).lower().replace("_", "-")
-        aside = tag in ASIDE or bool(tag not in ("html", "body", "main", "article") and ASIDE_WORDS.search(names)) or bool(_HIDDEN.search(more))
-        open_.append((tag, aside or bool(open_) and open_[-1][1]))
-        begun.append(at)
-    add(page[at:])
-    end_block()
-    return found
+        elif tag == "a":
+            reader.link = len(reader.open)
+        elif tag not in INLINE:
+            reader.begin(tag, more[1])
+    reader.add(page[at:])
+    reader.end_block()
+    return reader.page
 
 
-def content(found: list[Block]) -> list[Block]:
-    """The blocks whose tag path carries the page's text, and all others of the same region but those of link-only paths.
-
-    Where an article element has text, it is the region and only its blocks compete.
-    """
-    rest = [b for b in found if not b.aside]
-    rest = [b for b in rest if b.article] or rest
-    if not rest:
-        return []
-    sums: dict[tuple[str, ...], list[int]] = {}
+def path_weights(page: Page, rest: list[Block]) -> tuple[dict[int, float], float, set[int]]:
+    """The smoothed weight of every tag path, their mean over all text, and the paths that hold links only."""
+    sums: dict[int, list[int]] = {}
     for b in rest:
-        s = sums.setdefault(b.path, [0, 0, 0, 0])
-        for i, x in enumerate((1, len(b.text), len(_POINTS.findall(b.text)), b.linked)):
+        s = sums.setdefault(page.elements[b.element].path, [0, 0, 0, 0])
+        for i, x in enumerate((1, len(b.text), len(_POINTS.findall(b.text)), min(b.linked, len(b.text)))):
             s[i] += x
-    weight = {p: (chars / n) * (1 + points / n) * max(0.0, 1 - links / chars) for p, (n, chars, points, links) in sums.items()}
+    weight = {p: (chars / n) * (1 + points / n) * (1 - links / chars) for p, (n, chars, points, links) in sums.items()}
     paths = list(sums)  # in page order
     smooth = {}
     for i, p in enumerate(paths):
         near = [weight[q] for q in paths[max(0, i - 1) : i + 2] if q != p]
         smooth[p] = OWN_SHARE * weight[p] + (1 - OWN_SHARE) * (sum(near) / len(near) if near else weight[p])
-    total = sum(sums[p][1] for p in paths)
-    least = LEAST_OF_MEAN * sum(smooth[p] * sums[p][1] for p in paths) / total
-    held: dict[int, int] = {}
+    total = sum(s[1] for s in sums.values())
+    mean = sum(smooth[p] * s[1] for p, s in sums.items()) / total if total else 0.0
+    return smooth, mean, {p for p, s in sums.items() if s[3] >= s[1]}
+
+
+def content(page: Page) -> list[Block]:
+    """The blocks whose tag path carries the page's text, and all others of the same region but those of link-only paths."""
+    elements, rest = page.elements, [b for b in page.blocks if not page.elements[b.element].aside]
+    smooth, mean, links = path_weights(page, rest)
+
+    def carries(b: Block) -> bool:
+        e = elements[b.element]
+        return smooth[e.path] >= (mean if e.doubtful else LEAST_OF_MEAN * mean)
+
+    held = [0] * len(elements)
     for b in rest:
-        if smooth[b.path] >= least:
-            for p in (0, *b.places[:-1]):  # 0 is the page itself
-                held[p] = held.get(p, 0) + len(b.text)
-    region = 0 if rest[0].article else max((p for p, n in held.items() if n >= REGION_SHARE * held[0]), default=0)
-    inside = lambda b: (not region or region in b.places) and sums[b.path][3] < sums[b.path][1]
-    return [b for b in rest if smooth[b.path] >= least or inside(b)]
+        held[b.element] += len(b.text) * carries(b)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    articles = [i for i, e in enumerate(elements) if e.tag in ("article", "main") and held[i] > ARTICLE_SHARE * held[0]]
+    region = articles[0] if articles else max(i for i, n in enumerate(held) if n >= REGION_SHARE * held[0])
+    inside = [False] * len(elements)
+    for i, e in enumerate(elements):
+        inside[i] = i == region or i > 0 and inside[e.parent]
+
+    def kept(b: Block) -> bool:
+        e = elements[b.element]
+        return inside[b.element] and not e.doubtful and e.path not in links or carries(b) and (inside[b.element] or not articles)
+
+    return [b for b in rest if kept(b)]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks joined by line breaks; empty for a null page or one without text."""
-    return "\n".join(b.text for b in content(blocks(page))) if page else ""
+    return "\n".join(b.text for b in content(read(page))) if page else ""
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """Main text of every page and its length in characters."""
+    """Main text of every page and its length in characters.
+
+    Null and empty pages and pages without an article's text have an empty one; repeated rows are repeated. Columns other
+    than ``page_id``, ``url`` and ``html`` are left out.
+    """
     prepare_workers(pages)
 
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
