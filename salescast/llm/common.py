@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def prepare_workers(df: DataFrame) -> None:
     ship_package(df.sparkSession)
 
 
+def with_python(df: DataFrame, name: str, function: Callable, returns: str, *args: Column) -> DataFrame:
+    """``df`` with the column that an Arrow function computes from the arguments.
+
+    Arguments are computed in a step of their own. Otherwise Spark may merge them into the call, and it cannot hand over
+    expressions such as ``transform`` or ``filter``, from which a text may come.
+    """
+    inputs = {unused_name(df, f"argument_{i}"): F.when(F.monotonically_increasing_id() >= 0, a) for i, a in enumerate(args)}
+    call = F.arrow_udf(function, returns).asNondeterministic()
+    return df.withColumns(inputs).withColumn(name, call(*inputs)).drop(*inputs)
+
+
 def bucket_of(key: str, modulus: int) -> Column:
     """Remainder of the CRC-32 of a key written as text: the split into learning and held-out rows."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus

@@ -1,25 +1,28 @@
 """Find benchmark questions and answers inside documents.
 
-Every item is cut into windows of 13 consecutive words (an item with fewer words is one window). All windows go into
-one Aho-Corasick automaton, which reads each normalised document once and reports every window that ends at a place.
-Word positions are then mapped back to character offsets of the original text.
+A document word is hit when it lies in 13 consecutive words of an item (or in a whole item of fewer words). The words of
+all items are numbered, and one Aho-Corasick automaton over these numbers holds every seventh run of seven words: any 13
+words contain one of them. The automaton reads each normalised document once; where it finds a run, the match is followed
+to both sides in the item. Word positions are then mapped back to character offsets of the original text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import repeat
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import prepare_workers, unused_name, words_of
+from salescast.llm.common import prepare_workers, unused_name, with_python, words_of
 
 WINDOW_WORDS = 13
-#: Characters of items in one automaton; it takes some 500 bytes of memory for each. More items take more automata.
-BLOCK_CHARS = 250_000
+#: Most characters of items. The matcher takes some 30 bytes of memory for each in every Python process.
+MOST_CHARS = 20_000_000
 #: A document is contaminated when at least one in this many of its words lies in a benchmark window.
 CLEAN_SHARE = 20
 
@@ -29,83 +32,110 @@ FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.
 FOUND_DDL = "n_words bigint, n_hit bigint, items array<string>, spans array<struct<first:int,last:int,start:int,end:int>>"
 
 
-def build_automaton(items: list[tuple[str | None, bytes | None]], window: int = WINDOW_WORDS) -> ahocorasick.Automaton | None:
-    """Automaton over the windows of (item id, text) pairs; None when no item has a word."""
-    owners: dict[str, tuple[int, set[str]]] = {}
-    for item, text in items:
+#: Letters in which words are numbered: a first one and further ones, so that a match begins where a word does.
+_FIRST, _FURTHER, _UNKNOWN = ([chr(c + 64 * i) for c in range(64)] for i in range(3))
+
+
+def _letters(number: int, width: int) -> str:
+    """A word's number in ``width`` letters. Few different letters keep each step of the automaton short."""
+    further = [_FURTHER[number >> 6 * i & 63] for i in range(width - 1)]
+    return _FIRST[number >> 6 * (width - 1)] + "".join(further)
+
+
+class Matcher:
+    """Finds the words of a text that lie in windows of (item id, text) pairs, and the items that they belong to."""
+
+    def __init__(self, items: list[tuple[str | None, bytes | None]], window: int = WINDOW_WORDS):
+        texts: dict[tuple[bytes, ...], set[str]] = {}
+        for item, text in items:
+            if words := words_of(text):
+                texts.setdefault(tuple(words), set()).update([] if item is None else [item])
+        distinct = dict.fromkeys(w for words in texts for w in words)
+        self.window, self.width = window, next(k for k in range(1, 12) if 64**k >= len(distinct))
+        self.letters = {w: _letters(i, self.width) for i, w in enumerate(distinct)}
+        #: All items' words one after the other, with a gap between items, and by place the ids and length of an item.
+        self.words, self.owners, runs = [""], {}, {}
+        for words, ids in texts.items():
+            first, size = len(self.words), (window + 1) // 2 if len(words) >= window else len(words)
+            self.words += map(self.letters.get, words)
+            for i in range(first, len(self.words) - size + 1, size):
+                runs.setdefault("".join(self.words[i : i + size]), (size, []))[1].append(i)
+                self.owners[i] = (ids, len(words))
+            self.words.append("")
+        self.automaton = ahocorasick.Automaton()
+        for run, places in runs.items():
+            self.automaton.add_word(run, places)
+        self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> tuple[bytearray, set[str]]:
+        """A byte for every word, 1 if it is hit, and the ids of the items whose windows occur."""
+        hit, found, followed = bytearray(len(words)), set(), {}
+        if not self.owners or not words:
+            return hit, found
+        known, text = self.words, list(map(self.letters.get, words, repeat(_UNKNOWN[0] * self.width)))
+        for end, (size, places) in self.automaton.iter("".join(text)):
+            last = end // self.width + 1
+            for place in places:
+                a, b, away = last - size, last, place - last + size
+                if followed.get(away, 0) >= b:
+                    continue  # this match was followed from an earlier run
+                while a and text[a - 1] == known[a - 1 + away]:
+                    a -= 1
+                while b < len(text) and text[b] == known[b + away]:
+                    b += 1
+                followed[away] = b
+                ids, length = self.owners[place]
+                if b - a >= min(self.window, length):
+                    hit[a:b] = b"\x01" * (b - a)
+                    found |= ids
+        return hit, found
+
+    def scan(self, text: bytes | None) -> dict:
+        """Words, hit words, items and spans of one text."""
         words = words_of(text)
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[i : i + window]
-            owner = owners.setdefault(f" {b' '.join(part).decode('latin-1')} ", (len(part), set()))
-            if item is not None:
-                owner[1].add(item)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for key, value in owners.items():
-        automaton.add_word(key, value)
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(text: bytes | None, automaton: ahocorasick.Automaton | None, before: dict | None = None) -> dict:
-    """Words, hit words, items and spans of one text; ``before`` holds what earlier automata found in it."""
-    words = words_of(text)
-    result = before or {"n_words": len(words), "n_hit": 0, "items": [], "spans": []}
-    if automaton is None or not words:
-        return result
-    line = f" {b' '.join(words).decode('latin-1')} "
-    hit, items = bytearray(len(words)), set()
-    at = done = 0
-    for end, (size, owners) in automaton.iter(line):
-        done += line.count(" ", at, end)
-        at = end
-        hit[done - size : done] = b"\x01" * size
-        items |= owners
-    if not done:
-        return result
-    for s in result["spans"]:
-        hit[s["first"] : s["last"] + 1] = b"\x01" * (s["last"] + 1 - s["first"])
-    places = [m.span() for m in _WORD.finditer(text.decode("utf-8", "surrogateescape"))]
-    runs = [(m.start(), m.end() - 1) for m in re.finditer(b"\x01+", bytes(hit))]
-    spans = [{"first": a, "last": b, "start": places[a][0], "end": places[b][1]} for a, b in runs]
-    return {"n_words": len(words), "n_hit": sum(hit), "items": sorted(items | set(result["items"])), "spans": spans}
-
-
-def _scanner(items: list[tuple[str | None, bytes | None]], window: int, first: bool):
-    def one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = build_automaton(items, window)
-        for texts in batches:
-            yield pa.array([scan(t.as_py(), automaton) for t in texts], FOUND)
+        hit, items = self.find(words)
+        spans = []
+        if any(hit):
+            places = [m.span() for m in _WORD.finditer(text.decode("utf-8", "surrogateescape"))]
+            runs = [(m.start(), m.end() - 1) for m in re.finditer(b"\x01+", bytes(hit))]
+            spans = [{"first": a, "last": b, "start": places[a][0], "end": places[b][1]} for a, b in runs]
+        return {"n_words": len(words), "n_hit": sum(hit), "items": sorted(items), "spans": spans}
+
+
+class Benchmark:
+    """Items as they are sent to the tasks. Tasks in the same process share one matcher."""
 
-    def more(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = build_automaton(items, window)
-        for texts, before in batches:
-            yield pa.array([scan(t.as_py(), automaton, b.as_py()) for t, b in zip(texts, before)], FOUND)
+    def __init__(self, items: list[tuple[str | None, bytes | None]], window: int):
+        self.items, self.window = items, window
 
-    return F.arrow_udf(one if first else more, FOUND_DDL).asNondeterministic()
+    @cached_property
+    def matcher(self) -> Matcher:
+        return Matcher(self.items, self.window)
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, name: str, text: str = "text", window: int = WINDOW_WORDS,
-                 block_chars: int = BLOCK_CHARS) -> DataFrame:
+                 most_chars: int = MOST_CHARS) -> DataFrame:
     """``docs`` with a struct column ``name``: n_words, n_hit, items (ids as text, sorted) and spans.
 
     A span gives the first and last hit word and the character range [start, end) in the original text. A null text
     has no words. Items without words never match; the words of items with a null id count as hit, but such items are
-    not listed. Repeated items count once. Items are read in blocks of bounded size, and documents pass one automaton
-    for each block within the same task, so nothing is shuffled and no block grows with the benchmark.
+    not listed. Repeated items count once. Every task holds all items, so more than ``most_chars`` characters of them are
+    refused before any is read; documents are scanned once and nothing is shuffled.
     """
     prepare_workers(docs)
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     chars = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-chars // block_chars))
-    found = docs
-    for b in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).distinct()
-        scanner = _scanner([(r[0], bytes(r[1]) if r[1] is not None else None) for r in rows.toLocalIterator()], window, b == 0)
-        body = F.col(f"`{text}`").cast("binary")
-        found = found.withColumn(name, scanner(body) if b == 0 else scanner(body, F.col(name)))
-    return found
+    if chars > most_chars:
+        raise ValueError(f"the benchmark has {chars} characters, more than the {most_chars} that fit into a task")
+    rows = [(r[0], None if r[1] is None else bytes(r[1])) for r in items.distinct().toLocalIterator()]
+    shipped = docs.sparkSession.sparkContext.broadcast(Benchmark(rows, window))
+
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = shipped.value.matcher
+        for texts in batches:
+            yield pa.array([matcher.scan(t.as_py()) for t in texts], FOUND)
+
+    return with_python(docs, name, scan, FOUND_DDL, F.col(f"`{text}`").cast("binary"))
 
 
 def is_contaminated(matches: Column) -> Column:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import prepare_workers
+from salescast.llm.common import prepare_workers, with_python
 
 #: Elements whose content is not text, and elements without content.
 RAW = {"script", "style", "textarea", "title", "xmp", "noembed", "noframes", "iframe"}
@@ -268,5 +268,5 @@ def page_texts(pages: DataFrame) -> DataFrame:
         for found in batches:
             yield pa.array([main_text(p.as_py()) for p in found], pa.string())
 
-    text = F.arrow_udf(of, "string").asNondeterministic()(F.col("html"))
-    return pages.select("page_id", "url", text.alias("text")).select("*", F.length("text").cast("long").alias("n_chars"))
+    found = with_python(pages.select("page_id", "url", "html"), "text", of, "string", F.col("html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import bucket_of, prepare_workers, sampled, unused_name
+from salescast.llm.common import bucket_of, prepare_workers, sampled, unused_name, with_python
 
 DIMENSIONS = 512
 #: Labelled documents of each language that a fit reads.
@@ -153,7 +153,7 @@ def with_language(docs: DataFrame, model: LanguageModel, name: str, text: str =
             langs, scores = model.predict(texts.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return docs.withColumn(name, F.arrow_udf(guess, "lang string, score double").asNondeterministic()(F.col(f"`{text}`")))
+    return with_python(docs, name, guess, "lang string, score double", F.col(f"`{text}`"))
 
 
 def languages(docs: DataFrame) -> DataFrame:

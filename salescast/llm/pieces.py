@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import prepare_workers
+from salescast.llm.common import prepare_workers, with_python
 
 SPACE = "▁"
 #: Stands for a NUL character, which separates words here; no text can hold it.
@@ -281,8 +281,7 @@ def with_tokens(docs: DataFrame, name: str, vocabulary: Vocabulary | None = None
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
             yield pa.StructArray.from_arrays([pa.array(sizes), lists, pa.array(same)], fields=list(_CODED))
 
-    coded = F.arrow_udf(code, "n_tokens bigint, tokens array<int>, round_trip boolean").asNondeterministic()
-    return docs.withColumn(name, coded(F.col(f"`{text}`")))
+    return with_python(docs, name, code, "n_tokens bigint, tokens array<int>, round_trip boolean", F.col(f"`{text}`"))
 
 
 def tokenized(docs: DataFrame) -> DataFrame:

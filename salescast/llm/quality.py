@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import bucket_of, cut_lineage, prepare_workers
+from salescast.llm.common import bucket_of, cut_lineage, prepare_workers, with_python
 
 #: Weight of the diagonal in a shrunk covariance, and the least variance of a statistic.
 SHRINKAGE, LEAST_VARIANCE = 0.1, 1e-4
@@ -63,7 +63,7 @@ def with_statistics(docs: DataFrame, name: str, text: str = "text") -> DataFrame
         for texts in batches:
             yield pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    return docs.withColumn(name, F.arrow_udf(of, "array<double>").asNondeterministic()(F.col(f"`{text}`").cast("binary")))
+    return with_python(docs, name, of, "array<double>", F.col(f"`{text}`").cast("binary"))
 
 
 @dataclass(frozen=True)

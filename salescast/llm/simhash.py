@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import cut_lineage, prepare_workers, unused_name
+from salescast.llm.common import cut_lineage, prepare_workers, unused_name, with_python
 
 SHINGLE_WORDS = 3
 #: Most differing bits of a link. The number of blocks that must agree follows from it.
@@ -55,7 +55,7 @@ def with_fingerprint(docs: DataFrame, name: str, text: str = "text", words: int
         for texts in batches:
             yield pa.array([fingerprint(t.as_py(), words) for t in texts], pa.int64())
 
-    return docs.withColumn(name, F.arrow_udf(of, "bigint").asNondeterministic()(F.col(f"`{text}`").cast("binary")))
+    return with_python(docs, name, of, "bigint", F.col(f"`{text}`").cast("binary"))
 
 
 def counts_code(bits: Column) -> Column:
@@ -129,7 +129,7 @@ def links(fingerprints: DataFrame, max_bits: int = MAX_BITS, chunk: int = CHUNK)
 
 def _with_least(edges: DataFrame, key: str, least: DataFrame) -> DataFrame:
     """Edges joined with each key's smallest neighbour, dealt out anew so that Spark can split a crowded key."""
-    return edges.join(least.repartition(F.xxhash64(F.col(key) + 1)), key)
+    return edges.join(least.repartition(F.xxhash64(F.col(key), F.lit(1))), key)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import bucket_of, cut_lineage, prepare_workers, sampled, words_of
+from salescast.llm.common import bucket_of, cut_lineage, prepare_workers, sampled, with_python, words_of
 
 #: Labelled examples of each label that a fit reads.
 EXAMPLES = 5_000
@@ -56,9 +56,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
         for texts in batches:
             yield pa.array([_example_terms(t.as_py()) for t in texts], _READ)
 
-    terms = F.arrow_udf(read, "terms array<string>, origin string").asNondeterministic()
     once = cut_lineage(
-        examples.select("toxic", terms(F.col("text").cast("binary")).alias("read"))
+        with_python(examples, "read", read, "terms array<string>, origin string", F.col("text").cast("binary"))
         .groupBy("toxic", "read.origin").agg(F.min("read.terms").alias("terms"))
     )
     size = {r[0]: r[1] for r in once.groupBy("toxic").count().collect()}
@@ -86,7 +85,7 @@ def with_term_counts(docs: DataFrame, terms: list[str], name: str, text: str = "
             found = (Counter(place[w] for w in terms_of(t.as_py()) if w in place) for t in texts)
             yield pa.array([[{"term": t, "n": n} for t, n in sorted(f.items())] for f in found], _COUNTS)
 
-    return docs.withColumn(name, F.arrow_udf(count, "array<struct<term:int,n:int>>").asNondeterministic()(F.col(f"`{text}`").cast("binary")))
+    return with_python(docs, name, count, "array<struct<term:int,n:int>>", F.col(f"`{text}`").cast("binary"))
 
 
 class Postings:

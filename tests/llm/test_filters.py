@@ -39,11 +39,10 @@ def brute_contamination(text, items, window=13):
     return len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("block_chars", [10_000, 100])
-def test_contamination_matches_brute_force(spark, block_chars):
+def test_contamination_matches_brute_force(spark):
     items = [(1, sentence(0, 20)), (2, sentence(8, 13).upper()), (10, "Été, w50"), (3, None), (4, " !? "), (2, sentence(8, 13).upper())]
     docs = [(1, sentence(300, 5) + ". " + sentence(2, 30)), (2, "ab w50 ÉTÉ été W50 w50"), (3, sentence(0, 12)), (4, sentence(8, 13) * 2), *ODD]
-    found = decontaminate.with_matches(table(spark, docs), table(spark, items, "item_id bigint, text string"), "m", block_chars=block_chars)
+    found = decontaminate.with_matches(table(spark, docs), table(spark, items, "item_id bigint, text string"), "m")
     got = {r.doc_id: r.m for r in found.collect()}
     for doc_id, text in docs:
         m = got[doc_id]
@@ -53,6 +52,23 @@ def test_contamination_matches_brute_force(spark, block_chars):
     assert docs[0][1][got[1].spans[0].start : got[1].spans[0].end] == sentence(2, 19)
 
 
+def test_matches_in_random_words_equal_brute_force():
+    rng = np.random.default_rng(8)
+    for window in (1, 2, 5, 13):
+        text = lambda n: " ".join(rng.choice(["a", "b", "c"], n)) if n else None
+        items = [(str(i), text(rng.integers(0, 3 * window))) for i in range(6)]
+        matcher = decontaminate.Matcher([(i, t and t.encode()) for i, t in items], window)
+        for body in [text(n) for n in (0, 1, window, 60, 200)] + [items[0][1], f"x {items[1][1]} y {items[2][1]}"]:
+            got = matcher.scan(body and body.encode())
+            assert (got["n_words"], got["n_hit"], got["items"]) == brute_contamination(body, items, window)
+
+
+def test_benchmarks_that_do_not_fit_are_refused(spark):
+    docs = table(spark, [(1, "a")])
+    with pytest.raises(ValueError, match="11 characters"):
+        decontaminate.with_matches(docs, table(spark, [(1, "hello"), (2, "worlds")], "item_id bigint, text string"), "m", most_chars=10)
+
+
 def test_contaminated_documents_go_and_columns_stay(spark):
     docs = table(spark, [(1, sentence(0, 20), "a"), (2, sentence(100, 400), "b"), (3, None, None)], "doc_id bigint, text string, matches string")
     kept = decontaminate.without_contaminated(docs, table(spark, [(1, sentence(0, 20))], "item_id bigint, text string"))
