@@ -1,18 +1,16 @@
 """Document fingerprints from improbable byte windows.
 
-Every 64-byte window of a text has an entropy. Windows are ranked by how rare their entropy is in the corpus, and those
-that are the rarest of their surroundings again and again become features. Features go into a chain of Bloom filters of
-2048 bits, a new one starting when the last is full. Short texts have a second chain, of all their 16-byte windows, which
-tells them apart more finely. Two fingerprints are as alike as their filters of the same kind overlap beyond what chance
-would give.
+Every window of 16 bytes has an entropy. Windows are ranked by how rare their entropy is in the corpus, and those that are
+the rarest of their surroundings again and again become features. Features go into a chain of Bloom filters of 2048 bits,
+a new one starting when the last is full. Two fingerprints are as alike as their filters overlap beyond what chance would
+give. Texts of all lengths are treated alike.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.common import prepare_workers
+from salescast.llm.common import prepare_workers, with_python
 
-WINDOW = 64
-#: Texts of fewer bytes have few such windows to choose from; all their windows of 16 bytes are features as well.
-SHORT_TEXT, SHORT_WINDOW = 512, 16
-#: A window is a feature when it is the rarest in at least this many of the 64 runs of windows that hold it.
-POPULARITY = 16
+WINDOW = 16
+#: A window is a feature when it is the rarest in at least POPULARITY of the RUN runs of RUN neighbouring windows that hold it.
+RUN, POPULARITY = 16, 8
 BITS, HASHES, FEATURES = 2048, 5, 160
 #: Classes of entropy whose frequencies rank windows.
 LEVELS = 256
@@ -35,25 +31,16 @@ STEP_BYTES = 1 << 16
 #: Characters of text in one group of neighbouring documents.
 GROUP_CHARS = 24_000_000
 
+_PLACES = pa.list_(pa.struct([("group", pa.int32()), ("guest", pa.bool_())]))
 _LOGS = np.round(np.arange(WINDOW + 2) * np.log2(np.maximum(np.arange(WINDOW + 2), 1)) * 65536).astype(np.int64)
 _FULL = int(_LOGS[WINDOW])
 
 
-class Fingerprint(NamedTuple):
-    """Chained Bloom filters, one row of 256 bytes each: of selected 64-byte windows, and of all 16-byte windows.
-
-    Every text but the empty one has the first kind, short texts have both.
-    """
-
-    wide: np.ndarray
-    narrow: np.ndarray
-
-
 def window_levels(data: bytes) -> np.ndarray:
-    """Entropy class, 0 to 255, of every 64-byte window; none for shorter data.
+    """Entropy class, 0 to 255, of every window; none for data shorter than one.
 
     The sum of c log c over a window's byte counts changes with the byte that leaves and the byte that enters; how often
-    these two occur in the window follows from comparing the data with itself at each distance below 64.
+    these two occur in the window follows from comparing the data with itself at each distance below a window's length.
     """
     n = len(data) - WINDOW + 1
     if n <= 0:
@@ -77,27 +64,33 @@ def window_levels(data: bytes) -> np.ndarray:
     return out
 
 
-def features(data: bytes, ranks: np.ndarray, levels: np.ndarray | None = None) -> np.ndarray:
-    """Starts of the selected windows; none where no window is the rarest often enough."""
-    levels = window_levels(data) if levels is None else levels
-    n = len(levels)
-    if n < WINDOW:
-        return np.zeros(0, np.int64)
-    chosen = []
-    for start in range(0, n, STEP_BYTES):  # every run that reaches into this step
-        lo, hi = max(0, start - WINDOW + 1), min(n, start + STEP_BYTES + WINDOW - 1)
-        least = ranks[levels[lo:hi]].astype(np.int64) << 32 | np.arange(lo, hi)
-        for d in (1, 2, 4, 8, 16, 32):
+def features(data: bytes, ranks: np.ndarray) -> np.ndarray:
+    """Starts of the selected windows. Runs reach over the ends of the text, so every text of a window or more has some."""
+    levels = window_levels(data)
+    n, chosen = len(levels), [np.zeros(0, np.int64)]
+    for start in range(0, n, STEP_BYTES):
+        stop = min(n, start + STEP_BYTES)
+        lo, hi = start - RUN + 1, stop + RUN - 1  # every run that holds a window of this step
+        least = np.full(hi - lo, np.iinfo(np.int64).max)
+        inside = np.arange(max(0, lo), min(n, hi))
+        least[inside - lo] = ranks[levels[inside]].astype(np.int64) << 32 | inside
+        d = 1
+        while d < RUN:
             least = np.minimum(least[:-d], least[d:])
-        wins = np.bincount((least & 0xFFFFFFFF) - lo, minlength=hi - lo)
-        best = np.flatnonzero(wins >= POPULARITY) + lo
-        chosen.append(best[(best >= start) & (best < start + STEP_BYTES)])
+            d *= 2
+        wins = np.bincount((least & 0xFFFFFFFF) - max(0, lo), minlength=stop - max(0, lo))
+        best = np.flatnonzero(wins >= POPULARITY) + max(0, lo)
+        chosen.append(best[(best >= start) & (best < stop)])
     return np.concatenate(chosen)
 
 
-def _chain(data: bytes, starts: Iterable[int], size: int) -> np.ndarray:
-    """Filters that hold the windows of ``size`` bytes at the given places."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(data[s : s + size]) for s in starts], np.uint64)
+def fingerprint(data: bytes, ranks: np.ndarray) -> np.ndarray:
+    """Chained Bloom filters, one row of 256 bytes each, of the selected windows; without rows for empty data.
+
+    Data shorter than a window is a single feature.
+    """
+    starts = features(data, ranks).tolist() if len(data) >= WINDOW else [0] * bool(data)
+    hashes = np.array([xxhash.xxh3_64_intdigest(data[s : s + WINDOW]) for s in starts], np.uint64)
     _, first = np.unique(hashes, return_index=True)  # a repeated window is inserted once
     hashes = hashes[np.sort(first)]
     bits = np.zeros((-(-len(hashes) // FEATURES), BITS), np.uint8)
@@ -107,22 +100,8 @@ def _chain(data: bytes, starts: Iterable[int], size: int) -> np.ndarray:
     return np.packbits(bits, axis=1)
 
 
-def fingerprint(data: bytes, ranks: np.ndarray) -> Fingerprint:
-    """Fingerprint of a text; without rows for empty data."""
-    every = lambda size: range(max(1, len(data) - size + 1) if data else 0)
-    chosen = features(data, ranks).tolist()
-    if not chosen:  # a very short text, or one that repeats a short pattern: none of its few distinct windows stands out
-        chosen = every(WINDOW)
-    return Fingerprint(_chain(data, chosen, WINDOW), _chain(data, every(SHORT_WINDOW) if len(data) < SHORT_TEXT else (), SHORT_WINDOW))
-
-
-def likeness(one: Fingerprint, other: Fingerprint) -> float:
-    """How alike two texts are, by the finest kind of windows that both fingerprints hold."""
-    return overlap(one.narrow, other.narrow) if len(one.narrow) and len(other.narrow) else overlap(one.wide, other.wide)
-
-
 def overlap(one: np.ndarray, other: np.ndarray) -> float:
-    """Mean over the shorter chain of each filter's best overlap, from 0 (as chance has it) to 1.
+    """Mean over the shorter chain of each filter's best overlap, from 0 (as chance has it) to 1; full filters count more.
 
     The overlap is measured against the smaller filter, so a part of a text is as like it as the text itself.
     """
@@ -131,7 +110,7 @@ def overlap(one: np.ndarray, other: np.ndarray) -> float:
     if len(one) > len(other) or len(one) == len(other) and one.tobytes() > other.tobytes():
         one, other = other, one
     sizes = np.bitwise_count(other).sum(axis=1, dtype=np.int64)
-    best = []
+    best, weights = [], np.bitwise_count(one).sum(axis=1, dtype=np.int64)
     for row in one:
         size = int(np.bitwise_count(row).sum())
         shared = np.bitwise_count(other & row).sum(axis=1, dtype=np.int64)
@@ -139,12 +118,12 @@ def overlap(one: np.ndarray, other: np.ndarray) -> float:
         # a few shared bits more than expected are still chance
         floor = chance + 3 * np.sqrt(chance) * (1 - chance / most)
         best.append(np.where(shared == most, 1.0, np.clip((shared - floor) / np.maximum(most - floor, 1e-9), 0, 1)).max())
-    return float(np.mean(best))
+    return float(np.average(best, weights=weights))
 
 
-def as_text(print_: Fingerprint) -> str:
-    """The chains in Base64, the second one after a colon; empty for an empty text."""
-    return ":".join(base64.b64encode(chain.tobytes()).decode() for chain in print_ if len(chain))
+def as_text(chain: np.ndarray) -> str:
+    """The filters in Base64; empty for an empty text."""
+    return base64.b64encode(chain.tobytes()).decode()
 
 
 def rarity_ranks(docs: DataFrame) -> np.ndarray:
@@ -174,35 +153,46 @@ def edit(text: str, following: str) -> str:
     return text[: len(text) - third] + following[:third]
 
 
-def _group_heads(docs: DataFrame) -> list[int]:
-    """The largest document id of each group of neighbouring documents, in descending order.
+def _group_heads(docs: DataFrame) -> np.ndarray:
+    """The largest document id of each group of neighbouring documents, in ascending order.
 
-    Groups hold about equally many rows. Only ids and lengths are read, and one id for each group reaches this process.
+    Only ids and lengths are read. One id of eight bytes for every GROUP_CHARS characters reaches this process, as with
+    Spark's own ranges.
     """
     sizes = docs.select("doc_id", F.length("text").alias("n")).dropna(subset=["doc_id"])
     top, chars = sizes.agg(F.max("doc_id"), F.sum("n")).first()
     if top is None:
-        return []
+        return np.zeros(0, np.int64)
     groups = max(-(-(chars or 0) // GROUP_CHARS), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = sizes.approxQuantile("doc_id", [i / groups for i in range(1, groups)], 0.1 / groups) if groups > 1 else []
-    return sorted({top, *map(int, cuts)}, reverse=True)
+    return np.unique(np.array([top, *cuts], np.int64))
 
 
 def _neighbourhoods(docs: DataFrame) -> DataFrame:
     """Documents in descending order of their ids within groups, one group after the other in a partition.
 
     Each group ends with a copy of the row that follows its last one (``guest``): the head of the next group, and of the
-    first group after the last. Copies are made from the ids alone, so no group has to see another.
+    first group after the last. Rows find their group by their ids alone, so no group has to see another.
     """
     heads = _group_heads(docs)
-    last = max(0, len(heads) - 1)
-    heads_above = F.size(F.filter(F.array(*map(F.lit, heads)), lambda h: h >= F.col("doc_id"))) - 1 if heads else F.lit(0)
-    group = F.coalesce(F.when(F.col("doc_id").isNotNull(), heads_above), F.lit(last))
-    own = F.struct(group.alias("group"), F.lit(False).alias("guest"))
-    visit = F.struct(F.when(group == 0, last).otherwise(group - 1).alias("group"), F.lit(True).alias("guest"))
-    places = F.when(F.col("doc_id").isin(heads), F.array(own, visit)).otherwise(F.array(own))
+    shipped, last = docs.sparkSession.sparkContext.broadcast(heads), max(0, len(heads) - 1)
+
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The row's group, and for a head also the group before it."""
+        heads = shipped.value
+        for ids in batches:
+            known = ids.is_valid().to_numpy(zero_copy_only=False)
+            values = ids.fill_null(0).to_numpy()
+            above = np.searchsorted(heads, values)
+            group = np.where(known, last - above, last)
+            head = known & (heads[np.minimum(above, last)] == values) if len(heads) else known
+            yield pa.array([
+                [{"group": g, "guest": False}] + [{"group": last if g == 0 else g - 1, "guest": True}] * h
+                for g, h in zip(group.tolist(), head.tolist())], _PLACES)
+
+    placed = with_python(docs.select("doc_id", "text"), "place", places, "array<struct<group:int,guest:boolean>>", F.col("doc_id").cast("bigint"))
     return (
-        docs.select("doc_id", "text", F.explode(places).alias("place")).select("place.group", "place.guest", "doc_id", "text")
+        placed.select("doc_id", "text", F.explode("place").alias("place")).select("place.group", "place.guest", "doc_id", "text")
         .repartitionByRange(last + 1, "group").sortWithinPartitions("group", "guest", F.desc("doc_id"), "text")
     )
 
@@ -225,7 +215,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         edited = edit(text, next_text).encode("utf-8", "replace")
         edited_print = fingerprint(edited, ranks)
         return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), as_text(own), as_text(edited_print),
-                likeness(own, edited_print), likeness(own, next_print))
+                overlap(own, edited_print), overlap(own, next_print))
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([dict(zip(fields.names, r)) for r in rows], schema=fields)
