@@ -31,15 +31,15 @@ def prepare_workers(df: DataFrame) -> None:
     ship_package(df.sparkSession)
 
 
-def with_python(df: DataFrame, name: str, function: Callable, returns: str, *args: Column) -> DataFrame:
-    """``df`` with the column that an Arrow function computes from the arguments.
+def with_python(df: DataFrame, name: str, function: Callable, returns: str, column: str, kind: str = "string") -> DataFrame:
+    """``df`` with the column ``name`` that an Arrow function computes from another column, given to it as ``kind``.
 
-    Arguments are computed in a step of their own. Otherwise Spark may merge them into the call, and it cannot hand over
+    That column is computed in a step of its own. Otherwise Spark may merge it into the call, and it cannot hand over
     expressions such as ``transform`` or ``filter``, from which a text may come.
     """
-    inputs = {unused_name(df, f"argument_{i}"): F.when(F.monotonically_increasing_id() >= 0, a) for i, a in enumerate(args)}
     call = F.arrow_udf(function, returns).asNondeterministic()
-    return df.withColumns(inputs).withColumn(name, call(*inputs)).drop(*inputs)
+    ready = df.withColumn(column, F.when(F.monotonically_increasing_id() >= 0, F.col(f"`{column}`")))
+    return ready.withColumn(name, call(F.col(f"`{column}`").cast(kind)))
 
 
 def bucket_of(key: str, modulus: int) -> Column:

@@ -135,7 +135,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, name: str, text: str = "
         for texts in batches:
             yield pa.array([matcher.scan(t.as_py()) for t in texts], FOUND)
 
-    return with_python(docs, name, scan, FOUND_DDL, F.col(f"`{text}`").cast("binary"))
+    return with_python(docs, name, scan, FOUND_DDL, text, "binary")
 
 
 def is_contaminated(matches: Column) -> Column:

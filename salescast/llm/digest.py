@@ -190,7 +190,7 @@ def _neighbourhoods(docs: DataFrame) -> DataFrame:
                 [{"group": g, "guest": False}] + [{"group": last if g == 0 else g - 1, "guest": True}] * h
                 for g, h in zip(group.tolist(), head.tolist())], _PLACES)
 
-    placed = with_python(docs.select("doc_id", "text"), "place", places, "array<struct<group:int,guest:boolean>>", F.col("doc_id").cast("bigint"))
+    placed = with_python(docs.select("doc_id", "text"), "place", places, "array<struct<group:int,guest:boolean>>", "doc_id", "bigint")
     return (
         placed.select("doc_id", "text", F.explode("place").alias("place")).select("place.group", "place.guest", "doc_id", "text")
         .repartitionByRange(last + 1, "group").sortWithinPartitions("group", "guest", F.desc("doc_id"), "text")

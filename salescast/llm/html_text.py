@@ -268,5 +268,5 @@ def page_texts(pages: DataFrame) -> DataFrame:
         for found in batches:
             yield pa.array([main_text(p.as_py()) for p in found], pa.string())
 
-    found = with_python(pages.select("page_id", "url", "html"), "text", of, "string", F.col("html"))
+    found = with_python(pages.select("page_id", "url", "html"), "text", of, "string", "html")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -153,7 +153,7 @@ def with_language(docs: DataFrame, model: LanguageModel, name: str, text: str =
             langs, scores = model.predict(texts.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return with_python(docs, name, guess, "lang string, score double", F.col(f"`{text}`"))
+    return with_python(docs, name, guess, "lang string, score double", text)
 
 
 def languages(docs: DataFrame) -> DataFrame:

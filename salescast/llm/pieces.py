@@ -281,7 +281,7 @@ def with_tokens(docs: DataFrame, name: str, vocabulary: Vocabulary | None = None
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
             yield pa.StructArray.from_arrays([pa.array(sizes), lists, pa.array(same)], fields=list(_CODED))
 
-    return with_python(docs, name, code, "n_tokens bigint, tokens array<int>, round_trip boolean", F.col(f"`{text}`"))
+    return with_python(docs, name, code, "n_tokens bigint, tokens array<int>, round_trip boolean", text)
 
 
 def tokenized(docs: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def with_statistics(docs: DataFrame, name: str, text: str = "text") -> DataFrame
         for texts in batches:
             yield pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    return with_python(docs, name, of, "array<double>", F.col(f"`{text}`").cast("binary"))
+    return with_python(docs, name, of, "array<double>", text, "binary")
 
 
 @dataclass(frozen=True)

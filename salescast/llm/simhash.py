@@ -55,7 +55,7 @@ def with_fingerprint(docs: DataFrame, name: str, text: str = "text", words: int
         for texts in batches:
             yield pa.array([fingerprint(t.as_py(), words) for t in texts], pa.int64())
 
-    return with_python(docs, name, of, "bigint", F.col(f"`{text}`").cast("binary"))
+    return with_python(docs, name, of, "bigint", text, "binary")
 
 
 def counts_code(bits: Column) -> Column:

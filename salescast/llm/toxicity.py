@@ -57,7 +57,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
             yield pa.array([_example_terms(t.as_py()) for t in texts], _READ)
 
     once = cut_lineage(
-        with_python(examples, "read", read, "terms array<string>, origin string", F.col("text").cast("binary"))
+        with_python(examples, "read", read, "terms array<string>, origin string", "text", "binary")
         .groupBy("toxic", "read.origin").agg(F.min("read.terms").alias("terms"))
     )
     size = {r[0]: r[1] for r in once.groupBy("toxic").count().collect()}
@@ -85,7 +85,7 @@ def with_term_counts(docs: DataFrame, terms: list[str], name: str, text: str = "
             found = (Counter(place[w] for w in terms_of(t.as_py()) if w in place) for t in texts)
             yield pa.array([[{"term": t, "n": n} for t, n in sorted(f.items())] for f in found], _COUNTS)
 
-    return with_python(docs, name, count, "array<struct<term:int,n:int>>", F.col(f"`{text}`").cast("binary"))
+    return with_python(docs, name, count, "array<struct<term:int,n:int>>", text, "binary")
 
 
 class Postings:
