@@ -10,6 +10,8 @@ from salescast.functions.parsing import is_missing_token, parse_date, parse_numb
 
 #: The columns without which a line is rejected, and how each is read.
 REQUIRED = {"order_date": parse_date} | dict.fromkeys(NUMBER_COLUMNS, parse_number)
+#: So many spellings of labels are sent to every task.
+MOST_LABELS = 100_000
 
 
 def with_faults(lines: DataFrame) -> DataFrame:
@@ -45,6 +47,17 @@ def _most_frequent(rows: DataFrame, key: str, label: str, out: str) -> DataFrame
     return counts.groupBy(F.col(key).alias(f"_{out}_of")).agg(F.min_by(label, F.struct(-F.col("_n"), label)).alias(out))
 
 
+def _with_spelling(lines: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``lines`` with the spelling of their ``_key``.
+
+    Nearly all lines share a handful of labels, so they stay where they are and the spellings come to them. Only a table
+    with more labels than MOST_LABELS is joined by shuffling both sides.
+    """
+    spellings = spellings.checkpoint()
+    few = spellings.count() <= MOST_LABELS
+    return lines.join(F.broadcast(spellings) if few else spellings, F.col("_key") == F.col("__spelling_of"), "left")
+
+
 def repaired_labels(clean: DataFrame, sources: dict[str, str] | None = None) -> DataFrame:
     """Clean lines with one spelling for each category and region, and missing ones filled in.
 
@@ -56,7 +69,7 @@ def repaired_labels(clean: DataFrame, sources: dict[str, str] | None = None) ->
     out = clean
     for col, source in sources.items():
         lines = out.withColumn("_label", _label(col)).withColumn("_key", F.lower("_label"))
-        spelled = lines.join(_most_frequent(lines, "_key", "_label", "_spelling"), F.col("_key") == F.col("__spelling_of"), "left")
+        spelled = _with_spelling(lines, _most_frequent(lines, "_key", "_label", "_spelling"))
         spelled = spelled.withColumn(col, F.col("_spelling")).select(*clean.columns)
         # Only lines without a label meet the labels of their product or order.
         missing = spelled.where(F.col(col).isNull()).join(

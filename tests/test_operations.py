@@ -140,3 +140,17 @@ def test_csv_records_are_read_as_written(spark, sf0001):
             fields = {n: None if v in MISSING_TEXTS else v for n, v in zip(names, r)}
             want.append((drop.drop_id, *[fields.get(c) for c in CLEAN_COLUMNS if c != "order_id"]))
     assert got == sorted(want, key=repr)
+
+
+def test_lines_stay_where_they_are_when_labels_are_spelled_alike(spark, capsys, monkeypatch):
+    """Nearly all lines share a few labels: shuffled by label, they would meet in a few tasks."""
+    rows = [(i, "o", "p", "east" if i % 3 == 0 else "East", "Technology") for i in range(9)]
+    clean = spark.createDataFrame(rows, "row_id bigint, order_id string, product_id string, region string, category string")
+    fixed = repairs.repaired_labels(clean)
+    capsys.readouterr()
+    fixed.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_spelling_of" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+    monkeypatch.setattr(repairs, "MOST_LABELS", 0)
+    assert sorted(repairs.repaired_labels(clean).collect()) == sorted(fixed.collect())
+    assert {r.region for r in fixed.collect()} == {"East"}
