@@ -110,3 +110,18 @@ def test_dedupe_keeps_first_arrival(spark):
         "ingested_at", F.to_timestamp("ingested_at"))
     out = {r["x"]: r["first_ingested_at"] for r in cl.dedupe_rows(df).collect()}
     assert out == {"a": dt.datetime(2017, 1, 1, 9), "A": dt.datetime(2017, 1, 2)}
+
+
+@pytest.mark.parametrize("collapse", [cl.clean_sales])
+def test_lines_are_dealt_out_before_equal_ones_are_collapsed(spark, capsys, collapse):
+    """A task must not hold the distinct lines of a whole file split."""
+    typed = ("order_id", "ship_date", "ship_mode", "customer_id", "segment", "city", "state", "region", "product_id", "category", "sub_category", "product_name")
+    one = {c: F.lit("a") for c in typed} | {c: F.lit("1.0") for c in ("sales", "quantity", "discount", "profit")}
+    lines = spark.range(4).select((F.col("id") % 2).alias("row_id")).withColumns(
+        one | {"order_date": F.lit("1/3/2017"), "ingested_at": F.current_timestamp()})
+    out = collapse(lines)
+    assert out.count() == 2
+    capsys.readouterr()
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
