@@ -64,7 +64,7 @@ def sales_arrival(lines: DataFrame, delays: Sequence[int] = ARRIVAL_DAYS) -> Dat
     ``lines`` are raw. A line arrives when its first copy does, whatever number or date layout the copies use. One that
     arrives before its order date counts as arrived at once.
     """
-    clean = drop_missing(lines, keep=("ingested_at",)).groupBy(*CLEAN_COLUMNS).agg(F.min("ingested_at").alias("arrived"))
+    clean = drop_missing(lines, keep=("ingested_at",)).repartition(*CLEAN_COLUMNS).groupBy(*CLEAN_COLUMNS).agg(F.min("ingested_at").alias("arrived"))
     late = F.date_diff(F.to_date(F.to_utc_timestamp("arrived", F.current_timezone())), F.col("order_date"))
     return clean.groupBy(year_month("order_date").alias("month")).agg(
         F.sum("sales").cast(TOTAL_TYPE).alias("total_sales"),

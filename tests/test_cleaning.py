@@ -112,7 +112,7 @@ def test_dedupe_keeps_first_arrival(spark):
     assert out == {"a": dt.datetime(2017, 1, 1, 9), "A": dt.datetime(2017, 1, 2)}
 
 
-@pytest.mark.parametrize("collapse", [cl.clean_sales])
+@pytest.mark.parametrize("collapse", [cl.clean_sales, cl.dedupe_rows])
 def test_lines_are_dealt_out_before_equal_ones_are_collapsed(spark, capsys, collapse):
     """A task must not hold the distinct lines of a whole file split."""
     typed = ("order_id", "ship_date", "ship_mode", "customer_id", "segment", "city", "state", "region", "product_id", "category", "sub_category", "product_name")
