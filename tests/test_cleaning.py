@@ -125,3 +125,16 @@ def test_lines_are_dealt_out_before_equal_ones_are_collapsed(spark, capsys, coll
     out.explain()
     plan = capsys.readouterr().out
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
+
+
+@pytest.mark.parametrize("collapse", [cl.clean_sales, cl.dedupe_rows])
+def test_more_lines_are_dealt_out_to_more_tasks(spark, monkeypatch, collapse):
+    """The lines that a task holds must not grow with the table, whatever number of partitions the session has."""
+    monkeypatch.setattr(cl, "TASK_LINES", 10)
+    typed = ("order_id", "ship_date", "ship_mode", "customer_id", "segment", "city", "state", "region", "product_id", "category", "sub_category", "product_name")
+    one = {c: F.lit("a") for c in typed} | {c: F.lit("1.0") for c in ("sales", "quantity", "discount", "profit")}
+    lines = spark.range(400).select((F.col("id") % 200).alias("row_id")).withColumns(
+        one | {"order_date": F.lit("1/3/2017"), "ingested_at": F.current_timestamp()})
+    lines = spark.createDataFrame(lines.collect(), lines.schema)
+    held = [r["count"] for r in collapse(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 200 and len(held) > 30 and max(held) <= 20
