@@ -2,9 +2,12 @@
 DuckDB, the model-dependent ones obey their invariants."""
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from salescast import session
 from salescast.config import HORIZON
 from salescast.ml.evaluate import DASHBOARD, REPORT
 from salescast.plans import forecasting as fj
@@ -85,3 +88,13 @@ def test_causal_model_selection(spark, sf0001, report):
     best = [r for r in rows if r["is_best"]]
     assert len(best) == 1
     assert best[0]["causal_rmse"] == min(r["causal_rmse"] for r in rows)
+
+
+def test_threads_ship_the_package_once(spark, monkeypatch):
+    """A second archive of the same name can fail while Spark still copies the first."""
+    shipped = []
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    monkeypatch.setattr(type(spark.sparkContext), "addPyFile", lambda self, path: (time.sleep(0.2), shipped.append(path)))
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda _: session.ship_package(spark), range(8)))
+    assert len(shipped) == 1
