@@ -29,8 +29,9 @@ SPACE = "▁"
 #: Stands for a NUL character, which separates words here; no text can hold it.
 NUL = "\ud800"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Characters whose suffixes are sorted together.
-INDEX_CHARS = 1_000_000
+#: Characters whose suffixes are sorted together, and texts encoded together: the memory of a Python worker grows with both.
+INDEX_CHARS = 200_000
+GROUP_TEXTS = 1_000
 #: Places of the table that remembers which pairs of pieces stay apart.
 PAIR_SLOTS = 1 << 22
 
@@ -262,6 +263,20 @@ class Codec:
 _CODED = pa.struct([("n_tokens", pa.int64()), ("tokens", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
 
 
+def _coded(codec: Codec, texts: list[str | None]) -> pa.StructArray:
+    ids = codec.encode(texts)
+    same = [codec.decode(i) == (t or "") for i, t in zip(ids, texts)]
+    sizes = np.array([len(i) for i in ids], np.int64)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
+    return pa.StructArray.from_arrays([pa.array(sizes), lists, pa.array(same)], fields=list(_CODED))
+
+
+def coded_batch(codec: Codec, texts: pa.Array) -> pa.Array:
+    """n_tokens, tokens and round_trip of every text, worked out for a group of texts at a time."""
+    parts = [_coded(codec, texts.slice(start, GROUP_TEXTS).to_pylist()) for start in range(0, len(texts), GROUP_TEXTS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], _CODED)
+
+
 def with_tokens(docs: DataFrame, name: str, vocabulary: Vocabulary | None = None, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``name``: n_tokens, tokens (piece ids) and round_trip.
 
@@ -274,12 +289,7 @@ def with_tokens(docs: DataFrame, name: str, vocabulary: Vocabulary | None = None
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary.value)
         for batch in batches:
-            texts = batch.to_pylist()
-            ids = codec.encode(texts)
-            same = [codec.decode(i) == (t or "") for i, t in zip(ids, texts)]
-            sizes = np.array([len(i) for i in ids], np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(ids)))
-            yield pa.StructArray.from_arrays([pa.array(sizes), lists, pa.array(same)], fields=list(_CODED))
+            yield coded_batch(codec, batch)
 
     return with_python(docs, name, code, "n_tokens bigint, tokens array<int>, round_trip boolean", text)
 

@@ -5,6 +5,7 @@ import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ def test_pieces_equal_the_reference_encoder_and_decode_back(codec, spark, sf0001
     assert [codec.decode(c) for c in coded] == [t or "" for t in texts]
 
 
+def test_large_batches_are_encoded_in_groups(codec, monkeypatch):
+    """The memory of a worker must not grow with the batches that Spark hands over."""
+    texts, sizes, encode = [f"line {i} of many" if i % 7 else None for i in range(2500)], [], codec.encode
+    monkeypatch.setattr(codec, "encode", lambda group: (sizes.append(len(group)), encode(group))[1])
+    rows = pieces.coded_batch(codec, pa.array(texts)).to_pylist()
+    assert max(sizes) <= 1000 and sum(sizes) == 2500
+    assert [r["tokens"] for r in rows] == [ids.tolist() for ids in encode(texts)] and all(r["round_trip"] for r in rows)
+    assert pieces.coded_batch(codec, pa.array([], pa.string())).to_pylist() == []
+
+
 def test_token_table(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id bigint, text string")
     rows = {r.doc_id: r for r in pieces.tokenized(docs).collect()}
