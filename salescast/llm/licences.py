@@ -2,10 +2,10 @@
 
 Every sentence, every line, and every group of neighbouring lines that a wrapped notice may take up, is a paragraph. It is
 classified by a logistic regression over the words and word pairs that licence notices use. It is trained on the notices
-below, on parts of them, on short ones made from the licences' names, and on paragraphs of the corpus that hold no notice,
-which form the class ``unknown``. A family is reported when its probability passes a cut-off calibrated on such paragraphs
-and when one of its notices is really there: a long one is compared word pair by word pair, a short one by the licence's
-name beside a word such as "license".
+below, on parts of them, on short ones made from the licences' names, and on every line and sentence of the corpus that it
+will be asked about and that holds no notice. These form the class ``unknown``, and all of them calibrate the cut-off that a
+family's probability must pass. A family is reported when it passes and when one of its notices is really there: a long one
+is compared word pair by word pair, a short one by the licence's name beside a word such as "license".
 
 Only DataFrame functions and MLlib are used.
 """
@@ -95,8 +95,6 @@ LOOKALIKES = [
     "The general terms of the contract are subject to permission", "He published the source of the story in this version",
     "The right of way is reserved for the bus", "The software foundation met in public",
 ]
-#: Documents whose paragraphs stand for ordinary text when the classifier is trained.
-ORDINARY_DOCS = 500
 #: One in so many ordinary paragraphs may pass the cut-off, and the share of a notice's word pairs that must be present.
 FALSE_ALARMS, LEAST_MATCH = 1_000, 0.75
 #: Words of the longest notice.
@@ -125,11 +123,6 @@ def _notices(spark: SparkSession) -> DataFrame:
     return _with_terms(spark.createDataFrame(rows, "family string, text string")).select("family", "text", "terms", F.array_distinct("pairs").alias("notice"))
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, text) of every line that is not blank."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).filter(F.trim("text") != "")
-
-
 def _telling_words() -> list[str]:
     """Words of which every text that holds enough of a notice's word pairs has at least one."""
     chosen: set[str] = set()
@@ -166,6 +159,18 @@ def _groups(docs: DataFrame) -> DataFrame:
     return groups.select("row", "doc_id", "line", "lines", texts.alias("text")).filter(telling)
 
 
+def ordinary_paragraphs(docs: DataFrame, notices: DataFrame) -> DataFrame:
+    """Every different line and sentence of ``docs`` that may hold a notice but is not even a part of one, with its terms."""
+    asked = _groups(docs)
+    held = F.broadcast(notices.select("notice").distinct())  # as many rows as there are notices
+    noticed = F.size(F.array_intersect("pairs", "notice")) >= 0.5 * F.size("notice")
+    wrapped = _with_terms(asked.filter("lines > 1").select("text")).join(held, noticed, "left_semi")
+    wrapped = wrapped.select(F.explode(F.split("text", "\n")).alias("text")).distinct()
+    ordinary = asked.filter("lines = 1").select("text").distinct().join(wrapped, "text", "left_anti")
+    named = F.lower("text").rlike("|".join(map(_short_notice, NAMES)))
+    return _with_terms(ordinary.filter(~named)).join(held, noticed, "left_anti")
+
+
 class LicenceClassifier:
     """Logistic regression over the terms of the notices, with the cut-off that ordinary paragraphs give."""
 
@@ -180,40 +185,34 @@ class LicenceClassifier:
         self.vectors.setBinary(True)
 
         number = F.create_map(*[F.lit(x) for i, f in enumerate(self.families) for x in (f, float(i))])
-        total = docs.count()
-        share = min(1.0, ORDINARY_DOCS / max(1, total)) * 1_000_000
-        some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-        held = F.broadcast(self.notices.select("notice").distinct())  # as many rows as there are notices
-        noticed = F.size(F.array_intersect("pairs", "notice")) >= 0.5 * F.size("notice")
-        wrapped = _with_terms(_groups(some).filter("lines > 1").select("text").distinct()).join(held, noticed, "left_semi")
-        wrapped = wrapped.select(F.explode(F.split("text", "\n")).alias("text")).distinct()
-        ordinary = _with_terms(_paragraphs(some).select("text").distinct().join(wrapped, "text", "left_anti"))
-        named = F.lower("text").rlike("|".join(map(_short_notice, NAMES)))
-        ordinary = cut_lineage(ordinary.filter(~named).join(held, noticed, "left_anti").withColumn("part", F.pmod(F.xxhash64("text"), F.lit(2))))
+        ordinary = cut_lineage(self.vectors.transform(ordinary_paragraphs(docs, self.notices)).select("features"))
 
         lookalikes = _with_terms(spark.createDataFrame([(t,) for t in LOOKALIKES], "text string"))
         half = F.ceil(F.size("terms") / 2).cast("int")
         parts = self.notices.select("family", F.explode(F.array("terms", "terms", F.slice("terms", 1, half))).alias("terms"))
         parts = parts.union(short)
-        unknown = ordinary.filter("part = 0").select("terms").union(lookalikes.select("terms"))
-        rows = parts.union(unknown.select(F.lit(UNKNOWN), "terms")).withColumn("label", number[F.col("family")])
+        made = parts.union(lookalikes.select(F.lit(UNKNOWN), "terms"))
+        rows = self.vectors.transform(made).select("family", "features").union(ordinary.select(F.lit(UNKNOWN), "features"))
+        rows = rows.withColumn("label", number[F.col("family")])
         # all classes weigh the same
         rows = rows.join(F.broadcast(rows.groupBy("label").agg((1 / F.count("*")).alias("weight"))), "label")
-        rows = cut_lineage(rows.select("terms", "label", "weight").coalesce(2))  # bounded by the sample; every iteration reads them
-        self.model = LogisticRegression(regParam=1e-3, maxIter=60, weightCol="weight", family="multinomial").fit(self.vectors.transform(rows))
-        passed = self._scored(ordinary.filter("part = 1")).filter(F.col("family") != UNKNOWN)
-        self.cut_off = max(0.5, passed.agg(F.percentile("score", 1 - 1 / FALSE_ALARMS)).first()[0] or 0.0)
-
-    def _scored(self, paragraphs: DataFrame) -> DataFrame:
-        """Adds the likeliest ``family`` and its probability ``score``."""
+        # dealt out anew, so that every iteration reads few partitions of a small corpus and many of a large one
+        rows = cut_lineage(rows.select("features", "label", "weight").repartition("features"))
+        self.model = LogisticRegression(regParam=1e-3, maxIter=60, weightCol="weight", family="multinomial").fit(rows)
+        # rounded up, the scores have few values, however many paragraphs there are
+        alarm = F.when(F.col("family") != UNKNOWN, F.ceil(F.col("score") * 10_000) / 10_000).otherwise(0.0)
+        self.cut_off = max(0.5, self._judged(ordinary).agg(F.percentile(alarm, 1 - 1 / FALSE_ALARMS)).first()[0] or 0.0)
+
+    def _judged(self, paragraphs: DataFrame) -> DataFrame:
+        """Replaces ``features`` by the likeliest ``family`` and its probability ``score``."""
         names = F.array(*map(F.lit, self.families))
-        rows = self.model.transform(self.vectors.transform(paragraphs))
+        rows = self.model.transform(paragraphs)
         return rows.withColumn("family", names[F.col("prediction").cast("int")]).withColumn("score", F.array_max(vector_to_array("probability"))).drop(
             "features", "rawPrediction", "probability", "prediction")
 
     def find(self, paragraphs: DataFrame) -> DataFrame:
         """Paragraphs with a licence notice: family, score and the share of the notice's word pairs found (1 for a name)."""
-        likely = self._scored(_with_terms(paragraphs)).filter((F.col("family") != UNKNOWN) & (F.col("score") >= self.cut_off))
+        likely = self._judged(self.vectors.transform(_with_terms(paragraphs))).filter((F.col("family") != UNKNOWN) & (F.col("score") >= self.cut_off))
         own = F.broadcast(self.notices.groupBy("family").agg(F.collect_list("notice").alias("notices")))  # one row for each family
         match = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect("pairs", n)) / F.size(n)))
         for family in NAMES:

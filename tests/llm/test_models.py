@@ -223,6 +223,16 @@ in the Software without restriction, including without limitation the rights"""
     assert [(n.line, n.text) for n in got[1].notices] == [(2, "\n".join(mit.split("\n")[:2]))]
 
 
+def test_ordinary_text_of_every_document_trains_the_licence_classifier(spark, monkeypatch):
+    rows = [(i, f"Room {i} has software of its own.\nNothing else.") for i in range(1500)] + [(1500, "Released under the MIT License.")]
+    fitted = []
+    fit = licences.LogisticRegression.fit
+    monkeypatch.setattr(licences.LogisticRegression, "fit", lambda self, data: fitted.append(data) or fit(self, data))
+    model = licences.LicenceClassifier(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    unknown = model.families.index(licences.UNKNOWN)
+    assert fitted[0].filter(F.col("label") == unknown).count() == 1500 + len(licences.LOOKALIKES)
+
+
 def agreement(scored, labels, label):
     known = scored.join(labels, "doc_id").filter("held_out")
     return known.select(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
