@@ -138,3 +138,15 @@ def test_more_lines_are_dealt_out_to_more_tasks(spark, monkeypatch, collapse):
     lines = spark.createDataFrame(lines.collect(), lines.schema)
     held = [r["count"] for r in collapse(lines).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(held) == 200 and len(held) > 30 and max(held) <= 20
+
+
+@pytest.mark.parametrize("collapse", [cl.clean_sales, cl.dedupe_rows])
+def test_partitions_are_not_joined_again(spark, monkeypatch, collapse):
+    """A task holds the lines that it is meant to, also while the session has partitions enough for all."""
+    monkeypatch.setattr(cl, "TASK_LINES", 50)
+    one = {c: F.lit("a") for c in cl.CLEAN_COLUMNS if c != "row_id"} | {c: F.lit("1.0") for c in cl.NUMBER_COLUMNS}
+    lines = spark.range(200).select(F.col("id").alias("row_id")).withColumns(
+        one | {c: F.lit("1/3/2017") for c in cl.DATE_COLUMNS} | {"ingested_at": F.current_timestamp()})
+    lines = spark.createDataFrame(lines.collect(), lines.schema)
+    held = [r["count"] for r in collapse(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 200 and len(held) == 4
