daily_sales: shuffle hashes of order lines instead of whole lines

Symptom: daily_sales moved about four times the size of its Parquet input between tasks, and its shuffle and CPU time grew faster than the lines.
Evidence: Repeated lines were found by shuffling and comparing all 18 columns, though the totals need only date and sales; at 2.76 million lines the shuffle took 360 MB and the largest task held 168 MB.
Fix: clean_sales can return chosen columns; it then tells lines apart by two 64-bit hashes of all their values. The daily series, and every job built on it, asks for date and sales only.
Effect: at 1 GB of input CPU 638 -> 512 s, shuffle 3.58 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 185 -> 118 MB; at 6 GB of input CPU 3039 -> 2074 s, shuffle 21.34 -> 4.72 GB, spill 21.21 -> 0.00 GB, read 3.96 -> 3.96 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 1 GB of input CPU 673 -> 511 s, shuffle 3.54 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 185 -> 118 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.config import CLEAN_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS
@@ -83,15 +83,27 @@ def _dealt_out(lines: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     return lines.repartition(parts, *keys) if parts > 1 else lines.repartition(*keys)
 
 
-def clean_sales(lines: DataFrame, strict: bool = False) -> DataFrame:
+def _line_hashes() -> list[Column]:
+    """Two 64-bit hashes of all values of a clean line. The hash function skips NULLs, so their places are hashed too."""
+    values = [*CLEAN_COLUMNS, *[F.col(c).isNull() for c in CLEAN_COLUMNS]]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash_{seed}") for seed in (1, 2)]
+
+
+def clean_sales(lines: DataFrame, strict: bool = False, columns: Sequence[str] = ()) -> DataFrame:
     """One row per distinct complete line, compared after parsing.
 
     ``12.5`` equals ``12.50`` and ``1/3/2017`` equals ``2017-01-03``; other
     text compares exactly, so case and spaces are kept. The lines are
     counted first, which Parquet tables answer from their metadata.
+
+    With ``columns``, the rows have only these. Lines are still told apart by
+    all their values, but 128 bits of hashes stand for those in the shuffle.
     """
     kept = drop_missing(lines, strict)
-    return _dealt_out(kept, kept.columns, lines.count()).distinct()
+    if columns:
+        kept = kept.select(*columns, *_line_hashes())
+    distinct = _dealt_out(kept, kept.columns, lines.count()).distinct()
+    return distinct.select(*columns) if columns else distinct
 
 
 def dedupe_rows(lines: DataFrame, arrival: str = "ingested_at") -> DataFrame:

@@ -6,6 +6,8 @@ DataFrames; each job is one Spark plan from the Parquet scan to its result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +85,12 @@ class Stages:
         return sr.feature_matrix(self.series_daily, keys=SERIES_KEYS)
 
 
-def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.clean_sales(order_lines(spark, folder))
+def clean_lines(spark: SparkSession, folder: str, columns: Sequence[str] = ()) -> DataFrame:
+    return cl.clean_sales(order_lines(spark, folder), columns=columns)
 
 
 def daily(spark: SparkSession, folder: str) -> DataFrame:
-    return bd.daily_sales(clean_lines(spark, folder))
+    return bd.daily_sales(clean_lines(spark, folder, columns=("order_date", "sales")))
 
 
 def features(spark: SparkSession, folder: str, mode: str = "inclusive") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescast.operators import breakdowns as bd
 from salescast.operators import cleaning as cl
+from salescast.plans import sales
 from salescast.sources.csv_files import csv_scan, trim_headers
 
 # A made-up export with padded header names, a Latin-1 accent, quoted commas
@@ -150,3 +151,24 @@ def test_partitions_are_not_joined_again(spark, monkeypatch, collapse):
     lines = spark.createDataFrame(lines.collect(), lines.schema)
     held = [r["count"] for r in collapse(lines).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(held) == 200 and len(held) == 4
+
+
+def test_chosen_columns_of_distinct_lines(spark):
+    """Lines that differ only in other columns, or in the place of a NULL, all stay; equal ones count once."""
+    names = [("ab", "c"), ("a", "bc"), ("ab", "c"), (None, "c"), ("c", None), ("", "c"), (None, "c"), (None, None), ("c", "")]
+    same = {c: F.lit(None).cast("string") for c in cl.CLEAN_COLUMNS if c not in ("row_id", "city", "state")}
+    same |= {c: F.lit("1.0") for c in cl.NUMBER_COLUMNS} | {"order_date": F.lit("1/3/2017"), "row_id": F.lit(1).cast("bigint")}
+    lines = spark.createDataFrame(names, "city string, state string").withColumns(same)
+    lines = lines.union(lines.withColumn("sales", F.lit("1"))).union(lines.withColumn("profit", F.lit("n/a")))
+    out = cl.clean_sales(lines, columns=("order_date", "sales"))
+    assert out.columns == ["order_date", "sales"]
+    assert [tuple(r) for r in out.collect()] == [(dt.date(2017, 1, 3), Decimal("1.0000"))] * len(set(names))
+    assert cl.clean_sales(lines.limit(0), columns=("sales",)).collect() == []
+
+
+@pytest.mark.parametrize("job", [sales.daily_sales])
+def test_other_columns_are_not_shuffled(spark, sf0001, job):
+    """Only the date and the sales of a line count here, so its wide columns stay where they were read."""
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [x for x in plan.splitlines() if "Exchange" in x]
+    assert exchanges and not any("product_name" in x for x in exchanges)
