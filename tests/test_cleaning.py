@@ -166,7 +166,7 @@ def test_chosen_columns_of_distinct_lines(spark):
     assert cl.clean_sales(lines.limit(0), columns=("sales",)).collect() == []
 
 
-@pytest.mark.parametrize("job", [sales.daily_sales, sales.weekday_profile])
+@pytest.mark.parametrize("job", [sales.daily_sales, sales.weekday_profile, sales.weekday_spine])
 def test_other_columns_are_not_shuffled(spark, sf0001, job):
     """Only the date and the sales of a line count here, so its wide columns stay where they were read."""
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
